@@ -1,0 +1,20 @@
+"""Strict timestamp parsing for the raw milestone columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The only accepted layout of a raw time text: yyyy-MM-dd HH:mm:ss.
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def parse_timestamp(col: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``.
+
+    Anything else -- other layouts, padding, ``n/a``, empty text, impossible
+    dates such as February 30th -- gives NULL instead of an error.  The value
+    carries no zone, so the result does not depend on the session time zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), c.try_cast("timestamp_ntz"))

@@ -1,0 +1,18 @@
+"""Size checks that guard broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The count stops at ``max_rows + 1`` rows, so the check stays cheap however
+    large the input really is.  Beyond the bound the frame is returned as is
+    and Spark plans a shuffled join (or broadcasts at run time if adaptive
+    execution measures it small).
+    """
+    seen = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if seen <= max_rows else df
