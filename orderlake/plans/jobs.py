@@ -74,7 +74,7 @@ def with_audit(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType | None = None, **options) -> DataFrame:
+def read_files(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType | str | None = None, **options) -> DataFrame:
     """Read raw files of ``fmt`` (``csv``, ``parquet``, ``json``...) as delivered."""
     if fmt == "csv":
         from orderlake.sources.files import read_csv
@@ -91,7 +91,7 @@ def land(
     source: str | list[str],
     bronze_path: str,
     fmt: str = "csv",
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     loaded_at: dt.datetime | None = None,
     **options,
 ) -> None:
@@ -111,7 +111,7 @@ def ingest(
     sources: Mapping[str, str | list[str]],
     lake: Lake,
     fmt: str = "csv",
-    schemas: Mapping[str, StructType] | None = None,
+    schemas: Mapping[str, StructType | str] | None = None,
     loaded_at: dt.datetime | None = None,
     labels: Mapping[str, str] | None = None,
     **options,
@@ -260,7 +260,7 @@ def full_refresh(
     sources: Mapping[str, str | list[str]],
     lake: Lake,
     fmt: str = "csv",
-    schemas: Mapping[str, StructType] | None = None,
+    schemas: Mapping[str, StructType | str] | None = None,
     labels: Mapping[str, str] | None = None,
     enforce: bool = True,
     **options,
