@@ -17,11 +17,6 @@ from orderlake.functions.numbers import count_text_to_int, to_cents
 from orderlake.functions.text import trim_spaces, upper_trimmed
 from orderlake.functions.timeparse import parse_timestamp
 from orderlake.operators.dedup import keep_first
-from orderlake.operators.sizing import broadcast_bounded
-
-# The category seed is a curated mapping of a few dozen rows; it is broadcast
-# only when it really is that small.
-SEED_BROADCAST_MAX_ROWS = 100_000
 
 PRODUCT_COLUMNS = [
     "product_id",
@@ -72,8 +67,10 @@ def translate_products(typed: DataFrame, categories: DataFrame, carry: Sequence[
     family to ``'Unassigned'`` (a NULL category gives NULL and
     ``'Unassigned'``).  Rows are not deduplicated here.
     """
-    seed = broadcast_bounded(categories, SEED_BROADCAST_MAX_ROWS)
-    joined = typed.join(seed, on="source_category", how="left")
+    # The seed is a curated mapping of a few dozen rows.  Spark broadcasts it
+    # when its measured size is under the broadcast threshold, and shuffles
+    # both sides otherwise; no hint forces a broadcast of unchecked size.
+    joined = typed.join(categories, on="source_category", how="left")
     return joined.select(
         "product_id",
         "source_category",

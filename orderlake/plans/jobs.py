@@ -24,7 +24,7 @@ from orderlake.operators import quality as Q
 from orderlake.operators import silver as S
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.views import publish_views, register_tables
-from orderlake.plans.layers import SilverTables, build_gold
+from orderlake.plans.layers import SilverTables, StoredSilver, build_gold
 from orderlake.sources.lake import append_table, overwrite_table, read_table, upsert_table
 
 LOADED_AT = "_bronze_loaded_at"
@@ -207,7 +207,7 @@ def table_counts(spark: SparkSession, paths: Mapping[str, str], label: str) -> D
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> SilverTables:
-    return SilverTables(**{t: read_table(spark, lake.silver(t)) for t in SILVER_TABLES})
+    return StoredSilver({t: read_table(spark, lake.silver(t)) for t in SILVER_TABLES})
 
 
 def read_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:

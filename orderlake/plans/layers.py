@@ -9,7 +9,7 @@ tables to the lake.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -19,33 +19,93 @@ from orderlake.sources.lake import upsert
 from orderlake.sources.raw import RawTables
 
 
-@dataclass(frozen=True)
 class SilverTables:
-    categories: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    geolocation: DataFrame
-    order_items: DataFrame
-    customers: DataFrame
-    sellers: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
+    """The silver tables over one raw delivery, each built on first use.
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {k: getattr(self, k) for k in self.__dataclass_fields__}
+    A report that needs only orders never plans the products upsert.
+    """
+
+    def __init__(self, raw: RawTables):
+        self._raw = raw
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return S.clean_categories(self._raw.category_seed)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return upserted_products(self._raw, self.categories)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return S.clean_orders(self._raw.orders)
+
+    @cached_property
+    def geolocation(self) -> DataFrame:
+        return S.clean_geolocation(self._raw.geolocation)
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        return S.clean_order_items(self._raw.order_items)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return S.clean_customers(self._raw.customers)
+
+    @cached_property
+    def sellers(self) -> DataFrame:
+        return S.clean_sellers(self._raw.sellers)
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return S.clean_payments(self._raw.payments)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return S.clean_reviews(self._raw.reviews)
+
+
+class StoredSilver(SilverTables):
+    """Silver tables read from storage, with the same attribute names."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        for name, df in tables.items():
+            self.__dict__[name] = df
 
 
-@dataclass(frozen=True)
 class GoldTables:
-    dim_customer: DataFrame
-    dim_seller: DataFrame
-    dim_product: DataFrame
-    dim_date: DataFrame
-    fact_sales: DataFrame
-    fact_order_item: DataFrame
+    """The gold tables over silver, each built on first use."""
+
+    def __init__(self, silver: SilverTables):
+        self._silver = silver
+
+    @cached_property
+    def _dims(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return build_dimensions(self._silver)
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._dims[0]
+
+    @property
+    def dim_seller(self) -> DataFrame:
+        return self._dims[1]
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self._dims[2]
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {k: getattr(self, k) for k in self.__dataclass_fields__}
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return G.dim_date(self._silver.orders)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return build_fact_sales(self._silver)
+
+    @cached_property
+    def fact_order_item(self) -> DataFrame:
+        return G.fact_order_item(self.fact_sales, self.dim_customer, self.dim_seller, self.dim_product)
 
 
 def upserted_products(raw: RawTables, categories: DataFrame) -> DataFrame:
@@ -57,18 +117,7 @@ def upserted_products(raw: RawTables, categories: DataFrame) -> DataFrame:
 
 def build_silver(raw: RawTables) -> SilverTables:
     """Every silver table from the raw datasets."""
-    categories = S.clean_categories(raw.category_seed)
-    return SilverTables(
-        categories=categories,
-        products=upserted_products(raw, categories),
-        orders=S.clean_orders(raw.orders),
-        geolocation=S.clean_geolocation(raw.geolocation),
-        order_items=S.clean_order_items(raw.order_items),
-        customers=S.clean_customers(raw.customers),
-        sellers=S.clean_sellers(raw.sellers),
-        payments=S.clean_payments(raw.payments),
-        reviews=S.clean_reviews(raw.reviews),
-    )
+    return SilverTables(raw)
 
 
 def build_dimensions(silver: SilverTables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -90,14 +139,4 @@ def build_fact_sales(silver: SilverTables) -> DataFrame:
 
 def build_gold(silver: SilverTables) -> GoldTables:
     """Every gold table from the silver tables."""
-    customers, sellers, products = build_dimensions(silver)
-    sales = build_fact_sales(silver)
-    return GoldTables(
-        dim_customer=customers,
-        dim_seller=sellers,
-        dim_product=products,
-        dim_date=G.dim_date(silver.orders),
-        fact_sales=sales,
-        fact_order_item=G.fact_order_item(sales, customers, sellers, products),
-    )
-
+    return GoldTables(silver)
