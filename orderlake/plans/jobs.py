@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,6 +74,11 @@ def with_audit(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
+def file_base_name(col: str) -> Column:
+    """The last path segment of a file URI (``.../part-0001.csv`` -> ``part-0001.csv``)."""
+    return F.regexp_extract(F.col(col), r"([^/]+)$", 1)
+
+
 def read_files(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType | str | None = None, **options) -> DataFrame:
     """Read raw files of ``fmt`` (``csv``, ``parquet``, ``json``...) as delivered."""
     if fmt == "csv":
