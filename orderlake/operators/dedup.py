@@ -23,7 +23,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | Non
     rows equal on ``order_by`` they are ordered too, so the pick stays exact.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
+    columns = df.columns
+    rest = [c for c in columns if c not in keys]
     order = list(order_by) if order_by is not None else rest
     tail = [c for c in rest if c not in order]
     fields = []
@@ -32,7 +33,5 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | Non
         fields.append(F.col(c).alias(f"v{i}"))
     picked = F.min(F.struct(*fields)).alias("_first")
     positions = {c: i for i, c in enumerate(order + tail)}
-    return df.groupBy(*keys).agg(picked).select(
-        *[F.col(c) for c in keys],
-        *[F.col(f"_first.v{positions[c]}").alias(c) for c in rest],
-    ).select(*df.columns)
+    out = [F.col(c) if c in keys else F.col(f"_first.v{positions[c]}").alias(c) for c in columns]
+    return df.groupBy(*keys).agg(picked).select(*out)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.schemas import DATASETS
+from orderlake.sources.schemas import DATASETS, RAW_SCHEMAS
 
 
 class RawTables:
@@ -41,8 +41,14 @@ def raw_path(raw_dir: str, table: str) -> str:
 
 
 def read_raw_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """Scan one raw Parquet table; filters and projections push into the scan."""
-    return spark.read.parquet(raw_path(raw_dir, table))
+    """Scan one raw Parquet table with its declared schema.
+
+    Declaring the schema skips reading file footers to infer it; filters and
+    projections still push into the scan.
+    """
+    schema = RAW_SCHEMAS.get(table)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(raw_path(raw_dir, table))
 
 
 def read_raw(spark: SparkSession, raw_dir: str) -> RawTables:
