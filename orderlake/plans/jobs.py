@@ -11,7 +11,8 @@ through an idempotent upsert), so a rerun ends with the same silver and gold.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
 
@@ -45,6 +46,21 @@ GOLD_TABLES = ["dim_customer", "dim_seller", "dim_product", "dim_date", "fact_or
 FACT_PARTITION = "partition_year_month"
 
 
+def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Run independent Spark actions as concurrent jobs and wait for all.
+
+    Writes of unrelated tables are small next to a cluster; submitted
+    together they share the executors instead of queueing one after another.
+    The first failure is re-raised after every task has finished.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 @dataclass(frozen=True)
 class Lake:
     """Paths of one lake's tables."""
@@ -133,15 +149,20 @@ def ingest(
     """
     schemas = schemas or {}
     base = loaded_at or dt.datetime.now(dt.timezone.utc)
-    landed: dict[str, str] = {}
+    per_table: dict[str, list[tuple[str, str | list[str], dt.datetime]]] = {}
     for i, (name, files) in enumerate(sources.items()):
         table = (labels or {}).get(name, name)
         # One instant per dataset load, increasing in landing order, so a
         # later batch of the same table is always recognisably newer.
-        instant = base + dt.timedelta(microseconds=i)
-        land(spark, files, lake.bronze(table), fmt, schemas.get(name), instant, **options)
-        landed.setdefault(table, name)
-    return bronze_summary(spark, lake, {table: label for table, label in landed.items()})
+        per_table.setdefault(table, []).append((name, files, base + dt.timedelta(microseconds=i)))
+
+    def land_all(table: str) -> None:
+        # Loads of one table stay in order; different tables land concurrently.
+        for name, files, instant in per_table[table]:
+            land(spark, files, lake.bronze(table), fmt, schemas.get(name), instant, **options)
+
+    run_concurrently([lambda t=t: land_all(t) for t in per_table])
+    return bronze_summary(spark, lake, {table: loads[0][0] for table, loads in per_table.items()})
 
 
 def bronze_summary(spark: SparkSession, lake: Lake, tables: Mapping[str, str]) -> DataFrame:
@@ -173,7 +194,6 @@ def silver_job(spark: SparkSession, lake: Lake) -> DataFrame:
     categories = read_table(spark, lake.silver("categories"))
 
     products = products_latest_load(b["products"], categories)
-    upsert_table(spark, products, lake.silver("products"), ["product_id"])
 
     cleaners = {
         "orders": S.clean_orders,
@@ -184,8 +204,9 @@ def silver_job(spark: SparkSession, lake: Lake) -> DataFrame:
         "payments": S.clean_payments,
         "reviews": S.clean_reviews,
     }
-    for table, clean in cleaners.items():
-        overwrite_table(clean(b[table]), lake.silver(table))
+    writes = [lambda: upsert_table(spark, products, lake.silver("products"), ["product_id"])]
+    writes += [lambda t=t, c=c: overwrite_table(c(b[t]), lake.silver(t)) for t, c in cleaners.items()]
+    run_concurrently(writes)
     return table_counts(spark, {t: lake.silver(t) for t in SILVER_TABLES}, "table_name")
 
 
@@ -227,10 +248,12 @@ def gold_job(spark: SparkSession, lake: Lake) -> DataFrame:
     gold table: ``table_name`` and ``row_count``.
     """
     gold = build_gold(read_silver(spark, lake))
-    overwrite_table(G.fail_on_duplicate_keys(gold.dim_customer, "customer_sk", "customer"), lake.gold("dim_customer"))
-    overwrite_table(G.fail_on_duplicate_keys(gold.dim_seller, "seller_sk", "seller"), lake.gold("dim_seller"))
-    overwrite_table(G.fail_on_duplicate_keys(gold.dim_product, "product_sk", "product"), lake.gold("dim_product"))
-    overwrite_table(gold.dim_date, lake.gold("dim_date"))
+    run_concurrently([
+        lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_customer, "customer_sk", "customer"), lake.gold("dim_customer")),
+        lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_seller, "seller_sk", "seller"), lake.gold("dim_seller")),
+        lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_product, "product_sk", "product"), lake.gold("dim_product")),
+        lambda: overwrite_table(gold.dim_date, lake.gold("dim_date")),
+    ])
     # The fact resolves its keys against the stored dimensions just written.
     stored = {t: read_table(spark, lake.gold(t)) for t in ("dim_customer", "dim_seller", "dim_product")}
     fact = G.fact_order_item(gold.fact_sales, stored["dim_customer"], stored["dim_seller"], stored["dim_product"])
