@@ -26,8 +26,6 @@ CHECK_ORDER = [
     "freight_anomaly_rate",
 ]
 
-REPORT_SCHEMA = "check string, observed double, threshold double, passed boolean"
-
 
 class DataQualityError(AssertionError):
     """One or more data-quality checks failed."""
