@@ -166,12 +166,6 @@ def fact_sales(items: DataFrame, orders: DataFrame, payments_by_order: DataFrame
     )
 
 
-def _resolve(fact: DataFrame, dim: DataFrame, natural_key: str, sk_name: str) -> DataFrame:
-    keys = dim.select(F.col(natural_key).alias(f"_{sk_name}_nk"), sk_name)
-    joined = fact.join(keys, fact[natural_key] == keys[f"_{sk_name}_nk"], "left")
-    return joined.drop(f"_{sk_name}_nk").withColumn(sk_name, F.coalesce(F.col(sk_name), F.lit(UNKNOWN_KEY).cast("long")))
-
-
 def fact_order_item(sales: DataFrame, dim_customer_sk: DataFrame, dim_seller_sk: DataFrame, dim_product_sk: DataFrame) -> DataFrame:
     """The sales fact with surrogate keys, date key and order year.
 
@@ -179,14 +173,20 @@ def fact_order_item(sales: DataFrame, dim_customer_sk: DataFrame, dim_seller_sk:
     is NULL or absent.  The dimensions are unique on their keys, so no fact row
     is dropped or repeated.
     """
-    out = _resolve(sales, dim_customer_sk, "customer_id", "customer_sk")
-    out = _resolve(out, dim_seller_sk, "seller_id", "seller_sk")
-    out = _resolve(out, dim_product_sk, "product_id", "product_sk")
-    return out.select(
+    joined = sales
+    for dim, natural_key, sk in (
+        (dim_customer_sk, "customer_id", "customer_sk"),
+        (dim_seller_sk, "seller_id", "seller_sk"),
+        (dim_product_sk, "product_id", "product_sk"),
+    ):
+        keys = dim.select(F.col(natural_key).alias(f"_{sk}_nk"), F.col(sk).alias(f"_{sk}"))
+        joined = joined.join(keys, joined[natural_key] == keys[f"_{sk}_nk"], "left")
+    unknown = F.lit(UNKNOWN_KEY).cast("long")
+    return joined.select(
         *FACT_SALES_COLUMNS,
-        "customer_sk",
-        "seller_sk",
-        "product_sk",
+        F.coalesce(F.col("_customer_sk"), unknown).alias("customer_sk"),
+        F.coalesce(F.col("_seller_sk"), unknown).alias("seller_sk"),
+        F.coalesce(F.col("_product_sk"), unknown).alias("product_sk"),
         date_key("purchase_date").alias("date_sk"),
         F.year("purchase_date").alias("order_year"),
     )
