@@ -2,7 +2,7 @@
 
 Each check yields one report row ``(check, observed, threshold, passed)``.
 The row-level checks share one aggregate -- one scan of the fact -- and the two
-reference checks are anti joins, so the whole report is a single Spark job.
+key-membership checks are anti joins, so the whole report is a single Spark job.
 :func:`enforce` evaluates every check before failing, and names all failures.
 """
 

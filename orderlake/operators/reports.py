@@ -241,6 +241,7 @@ __all__ = [
     "category_translation_gaps",
     "category_value_percentiles",
     "freight_ratio_by_route",
+    "geolocation_coverage",
     "geolocation_spelling_conflicts",
     "late_delivery_by_state",
     "monthly_sales_by_category",
@@ -250,7 +251,39 @@ __all__ = [
     "payment_reconciliation",
     "repeat_buyers",
     "review_score_by_delivery_outcome",
+    "seller_monthly_late_rate",
     "seller_scorecard",
     "unpaid_orders",
     "zip_centroids",
 ]
+
+
+def seller_monthly_late_rate(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered items with an estimate, late
+    ones and the late share, to see when a seller's delays began."""
+    f = fact.where(F.col("delivered_at").isNotNull() & F.col("est_delivery_date").isNotNull()).select(
+        "seller_sk", "partition_year_month", "delivered_at", "est_delivery_date"
+    )
+    grouped = f.join(dim_seller.select("seller_sk", "seller_id"), "seller_sk").groupBy(
+        "seller_id", F.col("partition_year_month").alias("year_month")
+    ).agg(F.count(F.lit(1)).alias("items"), F.count_if(is_late()).alias("late_items"))
+    return grouped.select(
+        "seller_id", "year_month", "items", "late_items",
+        round_half_up_ratio(F.col("late_items") * 100, "items", 2).alias("late_rate_pct"),
+    )
+
+
+def geolocation_coverage(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Customers and sellers whose zip has no geolocation point, per party and state.
+
+    Such parties keep their own city and state in the dimensions and have no
+    coordinates.
+    """
+    zips = geolocation.select(F.col("zip_prefix").alias("_zip"))
+    parties = customers.select(
+        F.lit("customer").alias("party"), F.col("customer_zip_prefix").alias("zip_prefix"), F.col("customer_state").alias("state")
+    ).unionByName(
+        sellers.select(F.lit("seller").alias("party"), F.col("seller_zip_prefix").alias("zip_prefix"), F.col("seller_state").alias("state"))
+    )
+    unmatched = parties.join(zips, parties["zip_prefix"] == zips["_zip"], "left_anti")
+    return unmatched.groupBy("party", "state").agg(F.count(F.lit(1)).alias("parties"))

@@ -329,6 +329,22 @@ FREIGHT_RATIO_BY_ROUTE_SQL = _with(
     "GROUP BY ALL)",
 )
 
+SELLER_MONTHLY_LATE_RATE_SQL = _with(
+    GOLD_WITH,
+    f"SELECT seller_id, year_month, items, late_items, {_half_up('100 * late_items', 'items', 2)} AS late_rate_pct FROM ("
+    "SELECT s.seller_id, f.partition_year_month AS year_month, count(*) AS items, "
+    "count(*) FILTER (WHERE f.delivered_at > f.est_delivery_date) AS late_items "
+    "FROM g_fact f JOIN g_dim_seller s ON f.seller_id = s.seller_id "
+    "WHERE f.delivered_at IS NOT NULL AND f.est_delivery_date IS NOT NULL GROUP BY ALL)",
+)
+GEOLOCATION_COVERAGE_SQL = _with(
+    SILVER_WITH,
+    "SELECT party, state, count(*) AS parties FROM ("
+    "SELECT 'customer' AS party, customer_zip_prefix AS zip_prefix, customer_state AS state FROM s_customers "
+    "UNION ALL SELECT 'seller', seller_zip_prefix, seller_state FROM s_sellers) p "
+    "WHERE zip_prefix IS NULL OR zip_prefix NOT IN (SELECT zip_prefix FROM s_geolocation) GROUP BY ALL",
+)
+
 ORACLE_SQL: dict[str, str] = {
     "silver_categories": SILVER_CATEGORIES_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,
@@ -370,4 +386,6 @@ ORACLE_SQL: dict[str, str] = {
     "repeat_buyers": REPEAT_BUYERS_SQL,
     "review_score_by_delivery_outcome": REVIEW_SCORE_BY_DELIVERY_OUTCOME_SQL,
     "freight_ratio_by_route": FREIGHT_RATIO_BY_ROUTE_SQL,
+    "seller_monthly_late_rate": SELLER_MONTHLY_LATE_RATE_SQL,
+    "geolocation_coverage": GEOLOCATION_COVERAGE_SQL,
 }

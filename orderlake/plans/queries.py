@@ -300,6 +300,16 @@ def category_value_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.category_value_percentiles(g.fact_order_item, g.dim_product)
 
 
+def seller_monthly_late_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return R.seller_monthly_late_rate(g.fact_order_item, g.dim_seller)
+
+
+def geolocation_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return R.geolocation_coverage(s.customers, s.sellers, s.geolocation)
+
+
 # --- refresh jobs over a fresh lake ------------------------------------------------
 
 # The nine datasets of a delivery; the later product batch lands in the same
