@@ -27,11 +27,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | Non
     rest = [c for c in columns if c not in keys]
     order = list(order_by) if order_by is not None else rest
     tail = [c for c in rest if c not in order]
-    fields = []
-    for i, c in enumerate(order + tail):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
-    picked = F.min(F.struct(*fields)).alias("_first")
     positions = {c: i for i, c in enumerate(order + tail)}
-    out = [F.col(c) if c in keys else F.col(f"_first.v{positions[c]}").alias(c) for c in columns]
-    return df.groupBy(*keys).agg(picked).select(*out)
+    # The aggregate and the projection are written as SQL text: one call each
+    # to plan, however many columns the rows carry.
+    fields = ", ".join(f"{_q(c)} IS NULL AS n{i}, {_q(c)} AS v{i}" for c, i in positions.items())
+    picked = F.expr(f"min(struct({fields}))").alias("_first")
+    out = [_q(c) if c in keys else f"_first.v{positions[c]} AS {_q(c)}" for c in columns]
+    return df.groupBy(*keys).agg(picked).selectExpr(*out)
+
+
+def _q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
