@@ -192,14 +192,14 @@ def anomalous_order_values_exact(spark: SparkSession, raw_dir: str) -> DataFrame
 # --- data quality -------------------------------------------------------------
 
 
-def _checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+def _quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
     return Q.run_checks(g.fact_order_item, g.dim_customer, g.dim_product)
 
 
 def dq_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The eight checks as a report; :func:`~orderlake.operators.quality.enforce` fails on it."""
-    return _checks(spark, raw_dir)
+    return _quality_report(spark, raw_dir)
 
 
 def _one_check(name: str):
