@@ -16,5 +16,8 @@ def parse_timestamp(col: Column | str) -> Column:
     dates such as February 30th -- gives NULL instead of an error.  The value
     carries no zone, so the result does not depend on the session time zone.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(TIMESTAMP_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
+    if isinstance(col, str):
+        # Written as SQL text: one expression to plan instead of a chain of calls.
+        name = "`" + col.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} RLIKE '{TIMESTAMP_TEXT_PATTERN}' THEN try_cast({name} AS TIMESTAMP_NTZ) END")
+    return F.when(col.rlike(TIMESTAMP_TEXT_PATTERN), col.try_cast("timestamp_ntz"))
