@@ -273,3 +273,18 @@ def test_empty_fact_fails_freshness_and_freight(spark):
     report = {r["check"]: r["passed"] for r in Q.run_checks(fact, dims, dims.withColumnRenamed("customer_sk", "product_sk")).collect()}
     assert report["freshness"] is False and report["freight_anomaly_rate"] is False
     assert report["negative_price"] is True
+
+
+@pytest.mark.parametrize("accuracy, margin", [(10_000, 0.002), (5, 0.0)])
+def test_exact_kth_smallest_bracket_and_fallback(spark, accuracy, margin):
+    # A coarse sketch with no margin makes the bracket miss, exercising the whole-group fallback.
+    ids = spark.range(0, 120_000)
+    df = ids.select(
+        F.when(F.col("id") % 3 == 0, F.lit("big")).otherwise(F.lit("other")).alias("g"),
+        ((F.col("id") * 7919) % 1000).cast("double").alias("v"),
+    )
+    got = {r["g"]: (r["n"], r["k"], r["kth"]) for r in exact_kth_smallest(df, "g", "v", 0.95, accuracy, margin).collect()}
+    for g, rows in (("big", [i for i in range(120_000) if i % 3 == 0]), ("other", [i for i in range(120_000) if i % 3 != 0])):
+        values = sorted(float((i * 7919) % 1000) for i in rows)
+        k = -(-95 * len(values) // 100)
+        assert got[g] == (len(values), k, values[k - 1])
