@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.sql import count_text_to_int_sql, to_cents_sql
+
 MONEY = "decimal(18,2)"
 
 
@@ -18,7 +20,9 @@ def to_cents(col: Column | str) -> Column:
     NULL stays NULL; zero and negative amounts are kept.  An amount too large
     for the type becomes NULL rather than failing the job.
     """
-    return _c(col).try_cast(MONEY)
+    if isinstance(col, str):
+        return F.expr(to_cents_sql(col))
+    return col.try_cast(MONEY)
 
 
 def count_text_to_int(col: Column | str) -> Column:
@@ -27,7 +31,9 @@ def count_text_to_int(col: Column | str) -> Column:
     Empty, NULL or non-numeric text gives NULL, never an error.  The text goes
     through double because ``'40.0'`` cast straight to int is NULL.
     """
-    return _c(col).try_cast("double").try_cast("int")
+    if isinstance(col, str):
+        return F.expr(count_text_to_int_sql(col))
+    return col.try_cast("double").try_cast("int")
 
 
 def round_half_up_ratio(numerator: Column | str, denominator: Column | str, digits: int) -> Column:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The only accepted layout of a raw time text: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+from orderlake.functions.sql import TIMESTAMP_TEXT_PATTERN, parse_timestamp_sql
 
 
 def parse_timestamp(col: Column | str) -> Column:
@@ -17,7 +16,5 @@ def parse_timestamp(col: Column | str) -> Column:
     carries no zone, so the result does not depend on the session time zone.
     """
     if isinstance(col, str):
-        # Written as SQL text: one expression to plan instead of a chain of calls.
-        name = "`" + col.replace("`", "``") + "`"
-        return F.expr(f"CASE WHEN {name} RLIKE '{TIMESTAMP_TEXT_PATTERN}' THEN try_cast({name} AS TIMESTAMP_NTZ) END")
+        return F.expr(parse_timestamp_sql(col))
     return F.when(col.rlike(TIMESTAMP_TEXT_PATTERN), col.try_cast("timestamp_ntz"))

@@ -13,11 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.numbers import count_text_to_int, to_cents
-from orderlake.functions.text import trim_spaces, upper_trimmed
-from orderlake.functions.timeparse import parse_timestamp
+from orderlake.functions.sql import (
+    as_,
+    cast_sql,
+    count_text_to_int_sql,
+    parse_timestamp_sql,
+    quote,
+    to_cents_sql,
+    trim_spaces_sql,
+    upper_trimmed_sql,
+)
 from orderlake.operators.dedup import keep_first
 
+CATEGORY_COLUMNS = ["source_category", "normalised_english_category", "category_family"]
+MEASURES = ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
+
 PRODUCT_COLUMNS = [
     "product_id",
     "source_category",
@@ -32,11 +42,7 @@ PRODUCT_COLUMNS = [
 
 def clean_categories(seed: DataFrame) -> DataFrame:
     """Trim the seed's three columns; one row per trimmed ``source_category``."""
-    trimmed = seed.select(
-        trim_spaces("source_category").alias("source_category"),
-        trim_spaces("normalised_english_category").alias("normalised_english_category"),
-        trim_spaces("category_family").alias("category_family"),
-    )
+    trimmed = seed.selectExpr(*[as_(trim_spaces_sql(c), c) for c in CATEGORY_COLUMNS])
     return keep_first(trimmed, ["source_category"])
 
 
@@ -46,17 +52,14 @@ def product_attributes(products: DataFrame, carry: Sequence[str] = ()) -> DataFr
     One row per raw row; repeats are kept.  ``carry`` names extra columns to
     pass through unchanged at the end.
     """
-    return products.select(
+    return products.selectExpr(
         "product_id",
-        trim_spaces("product_category_name").alias("source_category"),
-        count_text_to_int("product_name_lenght").alias("product_name_length"),
-        count_text_to_int("product_description_lenght").alias("product_description_length"),
-        count_text_to_int("product_photos_qty").alias("product_photos_qty"),
-        F.col("product_weight_g").cast("double").alias("product_weight_g"),
-        F.col("product_length_cm").cast("double").alias("product_length_cm"),
-        F.col("product_height_cm").cast("double").alias("product_height_cm"),
-        F.col("product_width_cm").cast("double").alias("product_width_cm"),
-        *carry,
+        as_(trim_spaces_sql("product_category_name"), "source_category"),
+        as_(count_text_to_int_sql("product_name_lenght"), "product_name_length"),
+        as_(count_text_to_int_sql("product_description_lenght"), "product_description_length"),
+        as_(count_text_to_int_sql("product_photos_qty"), "product_photos_qty"),
+        *[as_(cast_sql(c, "DOUBLE"), c) for c in MEASURES],
+        *[quote(c) for c in carry],
     )
 
 
@@ -71,16 +74,13 @@ def translate_products(typed: DataFrame, categories: DataFrame, carry: Sequence[
     # when its measured size is under the broadcast threshold, and shuffles
     # both sides otherwise; no hint forces a broadcast of unchecked size.
     joined = typed.join(categories, on="source_category", how="left")
-    return joined.select(
+    return joined.selectExpr(
         "product_id",
         "source_category",
-        F.coalesce(F.col("normalised_english_category"), F.col("source_category")).alias("english_category"),
-        F.coalesce(F.col("category_family"), F.lit("Unassigned")).alias("category_family"),
-        "product_weight_g",
-        "product_length_cm",
-        "product_height_cm",
-        "product_width_cm",
-        *carry,
+        "coalesce(normalised_english_category, source_category) AS english_category",
+        "coalesce(category_family, 'Unassigned') AS category_family",
+        *MEASURES,
+        *[quote(c) for c in carry],
     )
 
 
@@ -91,27 +91,27 @@ def clean_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Normalise status, parse the five milestones, one row per ``order_id``."""
-    typed = orders.select(
+    typed = orders.selectExpr(
         "order_id",
         "customer_id",
-        upper_trimmed("order_status").alias("order_status"),
-        parse_timestamp("order_purchase_timestamp").alias("purchased_at"),
-        parse_timestamp("order_approved_at").alias("approved_at"),
-        parse_timestamp("order_delivered_carrier_date").alias("carrier_handoff"),
-        parse_timestamp("order_delivered_customer_date").alias("delivered_at"),
-        parse_timestamp("order_estimated_delivery_date").alias("est_delivery_date"),
+        as_(upper_trimmed_sql("order_status"), "order_status"),
+        as_(parse_timestamp_sql("order_purchase_timestamp"), "purchased_at"),
+        as_(parse_timestamp_sql("order_approved_at"), "approved_at"),
+        as_(parse_timestamp_sql("order_delivered_carrier_date"), "carrier_handoff"),
+        as_(parse_timestamp_sql("order_delivered_customer_date"), "delivered_at"),
+        as_(parse_timestamp_sql("order_estimated_delivery_date"), "est_delivery_date"),
     )
     return keep_first(typed, ["order_id"])
 
 
 def normalised_geolocation(geo: DataFrame) -> DataFrame:
     """Geolocation points with trimmed zip and trimmed upper-case city and state."""
-    return geo.select(
-        trim_spaces("geolocation_zip_code_prefix").alias("zip_prefix"),
-        upper_trimmed("geolocation_city").alias("city"),
-        upper_trimmed("geolocation_state").alias("state"),
-        F.col("geolocation_lat").cast("double").alias("latitude"),
-        F.col("geolocation_lng").cast("double").alias("longitude"),
+    return geo.selectExpr(
+        as_(trim_spaces_sql("geolocation_zip_code_prefix"), "zip_prefix"),
+        as_(upper_trimmed_sql("geolocation_city"), "city"),
+        as_(upper_trimmed_sql("geolocation_state"), "state"),
+        as_(cast_sql("geolocation_lat", "DOUBLE"), "latitude"),
+        as_(cast_sql("geolocation_lng", "DOUBLE"), "longitude"),
     )
 
 
@@ -148,48 +148,48 @@ def clean_order_items(items: DataFrame) -> DataFrame:
 
     Orphan items and zero or negative amounts are kept.
     """
-    typed = items.select(
+    typed = items.selectExpr(
         "order_id",
-        F.col("order_item_id").cast("int").alias("order_item_id"),
+        as_(cast_sql("order_item_id", "INT"), "order_item_id"),
         "product_id",
         "seller_id",
-        to_cents("item_price").alias("item_price"),
-        to_cents("freight_cost").alias("freight_cost"),
+        as_(to_cents_sql("item_price"), "item_price"),
+        as_(to_cents_sql("freight_cost"), "freight_cost"),
     )
     return keep_first(typed, ["order_id", "order_item_id"])
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Trim zips, normalise city and state; one row per ``customer_id``."""
-    typed = customers.select(
+    typed = customers.selectExpr(
         "customer_id",
         "customer_unique_id",
-        trim_spaces("customer_zip_prefix").alias("customer_zip_prefix"),
-        upper_trimmed("customer_city").alias("customer_city"),
-        upper_trimmed("customer_state").alias("customer_state"),
+        as_(trim_spaces_sql("customer_zip_prefix"), "customer_zip_prefix"),
+        as_(upper_trimmed_sql("customer_city"), "customer_city"),
+        as_(upper_trimmed_sql("customer_state"), "customer_state"),
     )
     return keep_first(typed, ["customer_id"])
 
 
 def clean_sellers(sellers: DataFrame) -> DataFrame:
     """Trim zips, normalise city and state; one row per ``seller_id``."""
-    typed = sellers.select(
+    typed = sellers.selectExpr(
         "seller_id",
-        trim_spaces("seller_zip_prefix").alias("seller_zip_prefix"),
-        upper_trimmed("seller_city").alias("seller_city"),
-        upper_trimmed("seller_state").alias("seller_state"),
+        as_(trim_spaces_sql("seller_zip_prefix"), "seller_zip_prefix"),
+        as_(upper_trimmed_sql("seller_city"), "seller_city"),
+        as_(upper_trimmed_sql("seller_state"), "seller_state"),
     )
     return keep_first(typed, ["seller_id"])
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:
     """Value to exact cents; one row per (order_id, payment_sequential)."""
-    typed = payments.select(
+    typed = payments.selectExpr(
         "order_id",
-        F.col("payment_sequential").cast("int").alias("payment_sequential"),
+        as_(cast_sql("payment_sequential", "INT"), "payment_sequential"),
         "payment_type",
-        F.col("payment_installments").cast("int").alias("payment_installments"),
-        to_cents("payment_value").alias("payment_value"),
+        as_(cast_sql("payment_installments", "INT"), "payment_installments"),
+        as_(to_cents_sql("payment_value"), "payment_value"),
     )
     return keep_first(typed, ["order_id", "payment_sequential"])
 
@@ -200,11 +200,11 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
     A review id filed against two orders gives two rows.  Comment texts are
     not carried into silver.
     """
-    typed = reviews.select(
+    typed = reviews.selectExpr(
         "order_id",
         "review_id",
-        F.col("review_score").cast("int").alias("review_score"),
-        parse_timestamp("review_creation_date").alias("review_creation_date"),
-        parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
+        as_(cast_sql("review_score", "INT"), "review_score"),
+        as_(parse_timestamp_sql("review_creation_date"), "review_creation_date"),
+        as_(parse_timestamp_sql("review_answer_timestamp"), "review_answer_timestamp"),
     )
     return keep_first(typed, ["order_id", "review_id"])
