@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.sql import date_key_sql, year_month_sql
+
 
 def surrogate_key(natural_key: Column | str) -> Column:
     """A stable, non-negative 64-bit surrogate key from a natural key.
@@ -21,10 +23,13 @@ def surrogate_key(natural_key: Column | str) -> Column:
 
 def date_key(date: Column | str) -> Column:
     """``yyyyMMdd`` as an int: 2017-03-05 gives 20170305; NULL stays NULL."""
-    d = F.col(date) if isinstance(date, str) else date
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    if isinstance(date, str):
+        return F.expr(date_key_sql(date))
+    return (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("int")
 
 
 def year_month(ts: Column | str) -> Column:
     """The ``yyyy-MM`` month label of a date or timestamp."""
-    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyy-MM")
+    if isinstance(ts, str):
+        return F.expr(year_month_sql(ts))
+    return F.date_format(ts, "yyyy-MM")

@@ -48,3 +48,14 @@ def cast_sql(name: str, type_name: str) -> str:
 
 def as_(expr: str, alias: str) -> str:
     return f"{expr} AS {quote(alias)}"
+
+
+def date_key_sql(name: str) -> str:
+    """``yyyyMMdd`` as an int (2017-03-05 gives 20170305); NULL stays NULL."""
+    q = quote(name)
+    return f"CAST(year({q}) * 10000 + month({q}) * 100 + day({q}) AS INT)"
+
+
+def year_month_sql(name: str) -> str:
+    """The ``yyyy-MM`` month label of a date or timestamp."""
+    return f"date_format({quote(name)}, 'yyyy-MM')"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orderlake.functions.keys import date_key, surrogate_key, year_month
+from orderlake.functions.keys import date_key, surrogate_key
+from orderlake.functions.sql import as_, date_key_sql, quote, year_month_sql
 
 UNKNOWN_KEY = -1
 
@@ -33,19 +34,13 @@ FACT_SALES_COLUMNS = [
 
 
 def _enrich_with_geolocation(party: DataFrame, zip_col: str, city_col: str, state_col: str, geo: DataFrame) -> DataFrame:
-    g = geo.select(
-        F.col("zip_prefix").alias("_geo_zip"),
-        F.col("city").alias("_geo_city"),
-        F.col("state").alias("_geo_state"),
-        "latitude",
-        "longitude",
-    )
+    g = geo.selectExpr("zip_prefix AS _geo_zip", "city AS _geo_city", "state AS _geo_state", "latitude", "longitude")
     joined = party.join(g, party[zip_col] == g["_geo_zip"], "left")
-    return joined.select(
-        *[c for c in party.columns if c not in (zip_col, city_col, state_col)],
-        F.col(zip_col).alias("zip_prefix"),
-        F.coalesce(F.col("_geo_city"), F.col(city_col)).alias("city"),
-        F.coalesce(F.col("_geo_state"), F.col(state_col)).alias("state"),
+    return joined.selectExpr(
+        *[quote(c) for c in party.columns if c not in (zip_col, city_col, state_col)],
+        f"{quote(zip_col)} AS zip_prefix",
+        f"coalesce(_geo_city, {quote(city_col)}) AS city",
+        f"coalesce(_geo_state, {quote(state_col)}) AS state",
         "latitude",
         "longitude",
     )
@@ -144,7 +139,7 @@ def fact_sales(items: DataFrame, orders: DataFrame, payments_by_order: DataFrame
     pay = payments_by_order.select("order_id", "total_payment_value")
     rev = reviews_by_order.select("order_id", "avg_review_score")
     joined = items.join(orders, "order_id", "inner").join(pay, "order_id", "left").join(rev, "order_id", "left")
-    return joined.select(
+    return joined.selectExpr(
         "order_id",
         "order_item_id",
         "product_id",
@@ -152,17 +147,17 @@ def fact_sales(items: DataFrame, orders: DataFrame, payments_by_order: DataFrame
         "seller_id",
         "order_status",
         "purchased_at",
-        F.to_date("purchased_at").alias("purchase_date"),
+        "to_date(purchased_at) AS purchase_date",
         "approved_at",
         "carrier_handoff",
         "delivered_at",
         "est_delivery_date",
         "item_price",
         "freight_cost",
-        (F.col("item_price") + F.col("freight_cost")).alias("total_item_value"),
-        F.coalesce(F.col("avg_review_score"), F.lit(0.0)).alias("review_score"),
+        "item_price + freight_cost AS total_item_value",
+        "coalesce(avg_review_score, 0.0D) AS review_score",
         "total_payment_value",
-        year_month("purchased_at").alias("partition_year_month"),
+        as_(year_month_sql("purchased_at"), "partition_year_month"),
     )
 
 
@@ -181,12 +176,12 @@ def fact_order_item(sales: DataFrame, dim_customer_sk: DataFrame, dim_seller_sk:
     ):
         keys = dim.select(F.col(natural_key).alias(f"_{sk}_nk"), F.col(sk).alias(f"_{sk}"))
         joined = joined.join(keys, joined[natural_key] == keys[f"_{sk}_nk"], "left")
-    unknown = F.lit(UNKNOWN_KEY).cast("long")
-    return joined.select(
+    unknown = f"CAST({UNKNOWN_KEY} AS BIGINT)"
+    return joined.selectExpr(
         *FACT_SALES_COLUMNS,
-        F.coalesce(F.col("_customer_sk"), unknown).alias("customer_sk"),
-        F.coalesce(F.col("_seller_sk"), unknown).alias("seller_sk"),
-        F.coalesce(F.col("_product_sk"), unknown).alias("product_sk"),
-        date_key("purchase_date").alias("date_sk"),
-        F.year("purchase_date").alias("order_year"),
+        f"coalesce(_customer_sk, {unknown}) AS customer_sk",
+        f"coalesce(_seller_sk, {unknown}) AS seller_sk",
+        f"coalesce(_product_sk, {unknown}) AS product_sk",
+        as_(date_key_sql("purchase_date"), "date_sk"),
+        "year(purchase_date) AS order_year",
     )
