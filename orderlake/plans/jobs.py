@@ -27,6 +27,7 @@ from orderlake.operators.dedup import keep_first
 from orderlake.operators.views import publish_views, register_tables
 from orderlake.plans.layers import SilverTables, StoredSilver, build_gold
 from orderlake.sources.lake import append_table, overwrite_table, read_table, upsert_table
+from orderlake.sources.schemas import DATASETS, RAW_SCHEMAS
 
 LOADED_AT = "_bronze_loaded_at"
 SOURCE_FILE = "_source_file"
@@ -178,7 +179,18 @@ def bronze_summary(spark: SparkSession, lake: Lake, tables: Mapping[str, str]) -
     return reduce(DataFrame.unionByName, parts)
 
 
-def _bronze(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
+def read_bronze(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
+    """Scan a bronze table for cleaning.
+
+    Known datasets are read with their declared columns plus the audit
+    columns, so a refresh never opens every file footer of an ever-growing
+    append-only table to merge schemas; columns added later are not needed
+    by the cleaners.  Unknown datasets fall back to merging file schemas.
+    """
+    raw_name = DATASETS.get(dataset)
+    if raw_name in RAW_SCHEMAS:
+        schema = f"{RAW_SCHEMAS[raw_name]}, {LOADED_AT} timestamp, {SOURCE_FILE} string"
+        return spark.read.schema(schema).parquet(lake.bronze(dataset))
     return read_table(spark, lake.bronze(dataset), merge_schema=True)
 
 
@@ -187,7 +199,7 @@ def silver_job(spark: SparkSession, lake: Lake) -> DataFrame:
 
     Returns one row per table written: ``table_name`` and ``row_count``.
     """
-    b = {name: _bronze(spark, lake, name) for name in ("category_seed", "products", "orders", "geolocation",
+    b = {name: read_bronze(spark, lake, name) for name in ("category_seed", "products", "orders", "geolocation",
                                                        "order_items", "customers", "sellers", "payments", "reviews")}
     categories = S.clean_categories(b["category_seed"])
     overwrite_table(categories, lake.silver("categories"))
