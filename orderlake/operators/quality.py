@@ -1,8 +1,8 @@
 """Data-quality checks on the gold item fact.
 
 Each check yields one report row ``(check, observed, threshold, passed)``.
-The row-level checks share one aggregate -- one scan of the fact -- and the two
-key-membership checks are anti joins, so the whole report is a single Spark job.
+All eight checks share one aggregate over one pass of the fact: the two
+key-membership checks are left joins to the dimensions' keys.
 :func:`enforce` evaluates every check before failing, and names all failures.
 """
 
@@ -40,11 +40,9 @@ def _row(check: str, observed: Column, threshold: Column, passed: Column) -> Col
     )
 
 
-def _row_level_checks(fact: DataFrame, freshness_bound: int, freight_rate: float) -> DataFrame:
-    """null_keys, negative_price, unique_grain, positive_total, freshness and
-    freight_anomaly_rate from one aggregate over the fact."""
+def _stats(fact: DataFrame) -> list[Column]:
     grain = F.struct("order_id", "order_item_id")
-    stats = fact.agg(
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("customer_sk").isNull() | F.col("product_sk").isNull()).alias("null_keys"),
         F.count_if(F.col("item_price") < 0).alias("negative_price"),
@@ -52,11 +50,14 @@ def _row_level_checks(fact: DataFrame, freshness_bound: int, freight_rate: float
         F.count_if(F.col("total_item_value") <= 0).alias("non_positive_total"),
         F.max("order_year").alias("max_year"),
         F.count_if(F.col("freight_cost") > F.col("item_price") * 5).alias("freight_anomalies"),
-    )
+    ]
+
+
+def _row_checks(freshness_bound: int, freight_rate: float) -> list[Column]:
     zero = F.lit(0)
     freight_threshold = F.col("rows") * F.lit(freight_rate)
     bound = F.lit(freshness_bound)
-    checks = F.array(
+    return [
         _row("null_keys", F.col("null_keys"), zero, F.col("null_keys") == 0),
         _row("negative_price", F.col("negative_price"), zero, F.col("negative_price") == 0),
         _row("unique_grain", F.col("rows") - F.col("distinct_grain"), zero, F.col("rows") == F.col("distinct_grain")),
@@ -68,8 +69,17 @@ def _row_level_checks(fact: DataFrame, freshness_bound: int, freight_rate: float
             freight_threshold,
             F.coalesce(F.col("freight_anomalies") < freight_threshold, F.lit(False)),
         ),
-    )
-    return stats.select(F.inline(checks))
+    ]
+
+
+def _row_level_checks(fact: DataFrame, freshness_bound: int, freight_rate: float) -> DataFrame:
+    """null_keys, negative_price, unique_grain, positive_total, freshness and
+    freight_anomaly_rate from one aggregate over the fact."""
+    return fact.agg(*_stats(fact)).select(F.inline(F.array(*_row_checks(freshness_bound, freight_rate))))
+
+
+def _orphaned(sk: str, hit: str) -> Column:
+    return F.col(sk).isNotNull() & (F.col(sk) != UNKNOWN_KEY) & F.col(hit).isNull()
 
 
 def _orphan_check(fact: DataFrame, dim: DataFrame, sk: str, check: str) -> DataFrame:
@@ -123,10 +133,28 @@ def run_checks(
     freshness_bound: int = 2016,
     freight_rate: float = 0.01,
 ) -> DataFrame:
-    """All eight checks as one report DataFrame (lazy; nothing runs yet)."""
-    report = _row_level_checks(fact, freshness_bound, freight_rate).unionByName(
-        orphan_customers(fact, dim_customer)
-    ).unionByName(orphan_products(fact, dim_product))
+    """All eight checks as one report DataFrame (lazy; nothing runs yet).
+
+    The fact is read once: the two key-membership checks are left joins to
+    the dimensions' keys (unique, so no fact row repeats) feeding the same
+    aggregate as the row-level checks.
+    """
+    customers = dim_customer.select(F.col("customer_sk").alias("_c_sk"), F.lit(True).alias("_c_hit"))
+    products = dim_product.select(F.col("product_sk").alias("_p_sk"), F.lit(True).alias("_p_hit"))
+    joined = fact.join(customers, fact["customer_sk"] == customers["_c_sk"], "left").join(
+        products, F.col("product_sk") == products["_p_sk"], "left"
+    )
+    stats = joined.agg(
+        *_stats(fact),
+        F.count_if(_orphaned("customer_sk", "_c_hit")).alias("orphan_customers"),
+        F.count_if(_orphaned("product_sk", "_p_hit")).alias("orphan_products"),
+    )
+    zero = F.lit(0)
+    rows = _row_checks(freshness_bound, freight_rate) + [
+        _row("orphan_customers", F.col("orphan_customers"), zero, F.col("orphan_customers") == 0),
+        _row("orphan_products", F.col("orphan_products"), zero, F.col("orphan_products") == 0),
+    ]
+    report = stats.select(F.inline(F.array(*rows)))
     position = F.array_position(F.array(*[F.lit(c) for c in CHECK_ORDER]), F.col("check"))
     return report.orderBy(position).select("check", "observed", "threshold", "passed")
 
