@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from orderlake.functions.numbers import round_half_up_ratio
 from orderlake.operators.percentiles import exact_kth_smallest
+from orderlake.sources.lake import scratch_root
 
 VIEW_NAMES = [
     "gold_vw_seller_late_deliveries",
@@ -132,10 +133,21 @@ def anomalous_order_values(fact: DataFrame, dim_product: DataFrame, percentile:
     return _above_threshold(values, thresholds)
 
 
-def anomalous_order_values_exact(fact: DataFrame, dim_product: DataFrame, percentile: float = 0.95) -> DataFrame:
+def anomalous_order_values_exact(
+    fact: DataFrame, dim_product: DataFrame, percentile: float = 0.95, materialize: bool = True
+) -> DataFrame:
     """As :func:`anomalous_order_values`, with the exact ``ceil(0.95 n)``-th
-    smallest value of each category as the threshold."""
+    smallest value of each category as the threshold.
+
+    The exact order statistic reads the item values several times (sketch,
+    counts, bracketed ranks, the final filter).  With ``materialize`` the
+    narrow (order, category, value) projection is checkpointed once to the
+    shared checkpoint folder, so the fact behind it is computed only once.
+    """
     values = _category_values(fact, dim_product)
+    if materialize:
+        scratch_root(values.sparkSession)
+        values = values.checkpoint(eager=True)
     kth = exact_kth_smallest(values, "english_category", "total_item_value", percentile)
     return _above_threshold(values, kth.select("english_category", F.col("kth").alias("p95_value")))
 
