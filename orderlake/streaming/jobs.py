@@ -25,9 +25,20 @@ from orderlake.sources.lake import overwrite_table, read_table, scratch_root, ta
 from orderlake.streaming.files import FILE_PATH, FILE_TIME, file_stream, run_batches
 
 
-def _replace(spark: SparkSession, df: DataFrame, path: str) -> None:
+def _replace(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None, dynamic: bool = False) -> None:
+    """Replace the table at ``path`` (or, with ``dynamic``, just the partitions
+    ``df`` holds) from a checkpointed copy of ``df``."""
     scratch_root(spark)
-    overwrite_table(df.checkpoint(eager=True), path)
+    staged = df.checkpoint(eager=True)
+    if dynamic:
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_by)
+            .parquet(path)
+        )
+    else:
+        overwrite_table(staged, path, partition_by)
 
 
 # --- bronze -----------------------------------------------------------------------
@@ -68,32 +79,78 @@ def land_stream(
 # --- keyed merges ---------------------------------------------------------------------
 
 
-def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str]) -> None:
+def merge_keep_first(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_by: str | None = None,
+) -> None:
     """Merge a cleaned batch into a one-row-per-key table.
 
     For keys the batch names, the survivor is chosen among the stored row and
     the batch rows by the same first-by-columns rule as the batch cleaners,
     so the final table does not depend on how files were split into batches,
     their arrival order, or replays.  Other keys are left as they are.
+
+    With ``partition_by`` the table is laid out by that column (derived by
+    the caller, e.g. a month) and only the partitions a batch touches -- where
+    its keys' old or new rows live -- are rewritten; the rest of the table is
+    read for the key column only and never rewritten.
     """
     keys = list(keys)
     if not table_exists(spark, path):
-        _replace(spark, keep_first(batch, keys), path)
+        _replace(spark, keep_first(batch, keys), path, partition_by)
         return
     stored = read_table(spark, path)
     batch = batch.select(*stored.columns)
     touched = batch.select(*keys).distinct()
-    untouched = stored.join(touched, keys, "left_anti")
+    if partition_by is None:
+        untouched = stored.join(touched, keys, "left_anti")
+        contested = stored.join(touched, keys, "left_semi").unionByName(batch)
+        _replace(spark, untouched.unionByName(keep_first(contested, keys)), path)
+        return
+    scratch_root(spark)
     contested = stored.join(touched, keys, "left_semi").unionByName(batch)
-    _replace(spark, untouched.unionByName(keep_first(contested, keys)), path)
+    survivors = keep_first(contested, keys).checkpoint(eager=True)
+    old_parts = stored.join(touched, keys, "left_semi").select(partition_by)
+    parts = old_parts.unionByName(survivors.select(partition_by)).distinct().checkpoint(eager=True)
+    in_parts = stored.join(parts, stored[partition_by].eqNullSafe(parts[partition_by]), "left_semi")
+    rewritten = in_parts.join(touched, keys, "left_anti").unionByName(survivors).checkpoint(eager=True)
+    # A partition left with no rows would not be replaced by a dynamic
+    # overwrite and would keep its stale rows; that (rare) batch rewrites all.
+    remaining = rewritten.select(partition_by).distinct()
+    emptied = parts.join(remaining, parts[partition_by].eqNullSafe(remaining[partition_by]), "left_anti")
+    if emptied.limit(1).count():
+        _replace(spark, stored.join(touched, keys, "left_anti").unionByName(survivors), path, partition_by)
+    else:
+        _replace(spark, rewritten, path, partition_by, dynamic=True)
+
+
+ORDER_MONTH = "purchase_month"
+
+
+def with_order_month(orders: DataFrame) -> DataFrame:
+    """Cleaned orders with their purchase month, the layout of stream-kept order tables."""
+    return orders.withColumn(ORDER_MONTH, F.date_format("purchased_at", "yyyy-MM"))
+
+
+def read_orders_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stream-kept orders table without its layout column."""
+    return read_table(spark, path).drop(ORDER_MONTH)
 
 
 def merge_orders_stream(spark: SparkSession, folder: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Keep silver orders current from raw order files as they arrive."""
+    """Keep silver orders current from raw order files as they arrive.
+
+    The table is laid out by purchase month; orders arrive roughly in purchase
+    order, so a batch rewrites the recent months it touches (plus the month of
+    any late row), not the whole table.  Read it with :func:`read_orders_table`.
+    """
     from orderlake.sources.schemas import RAW_SCHEMAS
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        merge_keep_first(spark, S.clean_orders(batch.drop(FILE_PATH, FILE_TIME)), table_path, ["order_id"])
+        merge_keep_first(spark, with_order_month(S.clean_orders(batch.drop(FILE_PATH, FILE_TIME))), table_path, ["order_id"], ORDER_MONTH)
 
     stream = file_stream(spark, folder, RAW_SCHEMAS["raw_orders"], "parquet", max_files_per_trigger)
     run_batches(stream, step, checkpoint)
@@ -192,19 +249,15 @@ def daily_orders_stream(
         )
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        cleaned = S.clean_orders(batch.drop(FILE_PATH, FILE_TIME))
+        cleaned = with_order_month(S.clean_orders(batch.drop(FILE_PATH, FILE_TIME)))
         keys = cleaned.select("order_id").distinct()
-        before = (
-            read_table(spark, orders_path).join(keys, "order_id", "left_semi").select(F.to_date("purchased_at").alias("purchase_date"))
-            if table_exists(spark, orders_path)
-            else None
-        )
         touched_days = cleaned.select(F.to_date("purchased_at").alias("purchase_date"))
-        if before is not None:
-            touched_days = touched_days.unionByName(before)
+        if table_exists(spark, orders_path):
+            before = read_table(spark, orders_path).join(keys, "order_id", "left_semi")
+            touched_days = touched_days.unionByName(before.select(F.to_date("purchased_at").alias("purchase_date")))
         touched_days = touched_days.where(F.col("purchase_date").isNotNull()).distinct().checkpoint(eager=True)
-        merge_keep_first(spark, cleaned, orders_path, ["order_id"])
-        stored = read_table(spark, orders_path)
+        merge_keep_first(spark, cleaned, orders_path, ["order_id"], ORDER_MONTH)
+        stored = read_orders_table(spark, orders_path)
         recomputed = day_counts(stored.join(touched_days, F.to_date(stored["purchased_at"]) == touched_days["purchase_date"], "left_semi"))
         refresh_groups(spark, daily_path, recomputed, touched_days, ["purchase_date"])
 
