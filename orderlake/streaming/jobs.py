@@ -286,8 +286,9 @@ def late_deliveries_stream(
 ) -> None:
     """Seller and category late-delivery counts, kept current as item files arrive.
 
-    Items are cleaned and merged into a one-row-per-item table (a repeated
-    item counts once).  Each stored item carries what the rate needs -- its
+    Items are cleaned and merged into a one-row-per-item table laid out by
+    their order's purchase month (a repeated item counts once; a batch
+    rewrites only the months it touches).  Each stored item carries what the rate needs -- its
     order's delivery and estimate, its seller and its category -- resolved as
     the fact does (unknown seller or product: the item drops out).  The
     groups a batch touches are then recounted from the stored items.
@@ -297,22 +298,28 @@ def late_deliveries_stream(
     # The lookups are fixed while the stream runs: materialise them once in
     # the shared checkpoint folder instead of re-deriving them every batch.
     scratch_root(spark)
-    o = orders.select("order_id", "delivered_at", "est_delivery_date").checkpoint(eager=True)
+    o = orders.select("order_id", "delivered_at", "est_delivery_date", "purchased_at").checkpoint(eager=True)
+    months = o.select("order_id", F.date_format("purchased_at", "yyyy-MM").alias(ORDER_MONTH))
     s = dim_seller.select("seller_id").checkpoint(eager=True)
     p = dim_product.select("product_id", "english_category").checkpoint(eager=True)
 
     def enrich(items: DataFrame) -> DataFrame:
-        return items.join(o, "order_id").join(s, "seller_id").join(p, "product_id")
+        return items.drop(ORDER_MONTH).join(o.drop("purchased_at"), "order_id").join(s, "seller_id").join(p, "product_id")
+
+    def with_month(items: DataFrame) -> DataFrame:
+        # An item is stored under its order's purchase month (NULL for an
+        # unknown order); the order lookup is fixed, so an item never moves.
+        return items.join(months, "order_id", "left")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        cleaned = S.clean_order_items(batch.drop(FILE_PATH, FILE_TIME))
+        cleaned = with_month(S.clean_order_items(batch.drop(FILE_PATH, FILE_TIME)))
         keys = cleaned.select("order_id", "order_item_id").distinct()
         touched = enrich(cleaned).select("seller_id", "english_category")
         if table_exists(spark, items_path):
             before = read_table(spark, items_path).join(keys, ["order_id", "order_item_id"], "left_semi")
             touched = touched.unionByName(enrich(before).select("seller_id", "english_category"))
         touched = touched.distinct().checkpoint(eager=True)
-        merge_keep_first(spark, cleaned, items_path, ["order_id", "order_item_id"])
+        merge_keep_first(spark, cleaned, items_path, ["order_id", "order_item_id"], ORDER_MONTH)
         stored = enrich(read_table(spark, items_path))
         recomputed = late_delivery_groups(match_groups(stored, touched, ["seller_id", "english_category"], "left_semi"))
         refresh_groups(spark, groups_path, recomputed, touched, ["seller_id", "english_category"])
