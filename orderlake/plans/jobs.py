@@ -201,11 +201,13 @@ def silver_job(spark: SparkSession, lake: Lake) -> DataFrame:
     """
     b = {name: read_bronze(spark, lake, name) for name in ("category_seed", "products", "orders", "geolocation",
                                                        "order_items", "customers", "sellers", "payments", "reviews")}
-    categories = S.clean_categories(b["category_seed"])
-    overwrite_table(categories, lake.silver("categories"))
-    categories = read_table(spark, lake.silver("categories"))
-
-    products = products_latest_load(b["products"], categories)
+    def categories_then_products() -> None:
+        # Products translate through the stored categories, so this chain is
+        # ordered; every other table is independent and written alongside it.
+        overwrite_table(S.clean_categories(b["category_seed"]), lake.silver("categories"))
+        categories = read_table(spark, lake.silver("categories"))
+        products = products_latest_load(b["products"], categories)
+        upsert_table(spark, products, lake.silver("products"), ["product_id"])
 
     cleaners = {
         "orders": S.clean_orders,
@@ -216,7 +218,7 @@ def silver_job(spark: SparkSession, lake: Lake) -> DataFrame:
         "payments": S.clean_payments,
         "reviews": S.clean_reviews,
     }
-    writes = [lambda: upsert_table(spark, products, lake.silver("products"), ["product_id"])]
+    writes = [categories_then_products]
     writes += [lambda t=t, c=c: overwrite_table(c(b[t]), lake.silver(t)) for t, c in cleaners.items()]
     run_concurrently(writes)
     return table_counts(spark, {t: lake.silver(t) for t in SILVER_TABLES}, "table_name")
