@@ -262,16 +262,16 @@ def gold_job(spark: SparkSession, lake: Lake) -> DataFrame:
     gold table: ``table_name`` and ``row_count``.
     """
     gold = build_gold(read_silver(spark, lake))
+    # The fact resolves its keys against the same dimension plans that are
+    # written alongside it (small next to the fact), so all five tables are
+    # written concurrently; each dimension write fails on a repeated key.
     run_concurrently([
         lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_customer, "customer_sk", "customer"), lake.gold("dim_customer")),
         lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_seller, "seller_sk", "seller"), lake.gold("dim_seller")),
         lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_product, "product_sk", "product"), lake.gold("dim_product")),
         lambda: overwrite_table(gold.dim_date, lake.gold("dim_date")),
+        lambda: overwrite_table(gold.fact_order_item, lake.gold("fact_order_item"), partition_by=FACT_PARTITION),
     ])
-    # The fact resolves its keys against the stored dimensions just written.
-    stored = {t: read_table(spark, lake.gold(t)) for t in ("dim_customer", "dim_seller", "dim_product")}
-    fact = G.fact_order_item(gold.fact_sales, stored["dim_customer"], stored["dim_seller"], stored["dim_product"])
-    overwrite_table(fact, lake.gold("fact_order_item"), partition_by=FACT_PARTITION)
     register_tables(read_gold(spark, lake))
     return table_counts(spark, {t: lake.gold(t) for t in GOLD_TABLES}, "table_name")
 
