@@ -86,3 +86,16 @@ def test_bronze_ingest_lands_every_row(spark):
     assert len(got) == 9
     raw_orders = spark.read.parquet(f"{folder}/raw_orders.parquet")
     assert got["raw_orders"] == (raw_orders.count(), len(raw_orders.columns) + 2)
+
+
+def test_seed_join_is_broadcast_by_size_statistics(spark):
+    plan = _plan(Q.silver_products(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan
+
+
+def test_deduplication_combines_before_the_shuffle(spark):
+    plan = _plan(Q.silver_orders(spark, data_dir("sf0.001")))
+    partial = plan.find("partial_min")
+    exchange = plan.find("Exchange hashpartitioning(order_id")
+    # Printed top-down: the final aggregate and the exchange appear above the partial step.
+    assert partial != -1 and exchange != -1 and exchange < partial
