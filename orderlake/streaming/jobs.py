@@ -25,20 +25,28 @@ from orderlake.sources.lake import overwrite_table, read_table, scratch_root, ta
 from orderlake.streaming.files import FILE_PATH, FILE_TIME, file_stream, run_batches
 
 
-def _replace(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None, dynamic: bool = False) -> None:
+def _replace(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    dynamic: bool = False,
+    staged: bool = False,
+) -> None:
     """Replace the table at ``path`` (or, with ``dynamic``, just the partitions
-    ``df`` holds) from a checkpointed copy of ``df``."""
+    ``df`` holds) from a checkpointed copy of ``df``; ``staged`` says ``df`` is
+    already such a copy."""
     scratch_root(spark)
-    staged = df.checkpoint(eager=True)
+    copy = df if staged else df.checkpoint(eager=True)
     if dynamic:
         (
-            staged.write.mode("overwrite")
+            copy.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
             .parquet(path)
         )
     else:
-        overwrite_table(staged, path, partition_by)
+        overwrite_table(copy, path, partition_by)
 
 
 # --- bronze -----------------------------------------------------------------------
@@ -124,7 +132,7 @@ def merge_keep_first(
     if emptied.limit(1).count():
         _replace(spark, stored.join(touched, keys, "left_anti").unionByName(survivors), path, partition_by)
     else:
-        _replace(spark, rewritten, path, partition_by, dynamic=True)
+        _replace(spark, rewritten, path, partition_by, dynamic=True, staged=True)
 
 
 ORDER_MONTH = "purchase_month"
