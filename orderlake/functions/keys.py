@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.functions.sql import date_key_sql, year_month_sql
+from orderlake.functions.sql import date_key_sql, surrogate_key_sql, year_month_sql
 
 
 def surrogate_key(natural_key: Column | str) -> Column:
@@ -17,8 +17,9 @@ def surrogate_key(natural_key: Column | str) -> Column:
     negative, so it can never be the -1 "unknown" marker.  Collisions are
     possible in principle; dimensions verify uniqueness when they are built.
     """
-    c = F.col(natural_key) if isinstance(natural_key, str) else natural_key
-    return F.conv(F.substring(F.md5(c.cast("string")), 1, 15), 16, 10).cast("long")
+    if isinstance(natural_key, str):
+        return F.expr(surrogate_key_sql(natural_key))
+    return F.conv(F.substring(F.md5(natural_key.cast("string")), 1, 15), 16, 10).cast("long")
 
 
 def date_key(date: Column | str) -> Column:

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.functions.sql import count_text_to_int_sql, to_cents_sql
+from orderlake.functions.sql import count_text_to_int_sql, round_half_up_ratio_sql, to_cents_sql
 
 MONEY = "decimal(18,2)"
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
 def to_cents(col: Column | str) -> Column:
     """A raw double amount rounded half up to exact cents as ``decimal(18,2)``.
 
@@ -36,20 +32,12 @@ def count_text_to_int(col: Column | str) -> Column:
     return col.try_cast("double").try_cast("int")
 
 
-def round_half_up_ratio(numerator: Column | str, denominator: Column | str, digits: int) -> Column:
+def round_half_up_ratio(numerator: str, denominator: str, digits: int) -> Column:
     """``numerator / denominator`` rounded half away from zero, as a double.
 
-    Both sides are integer counts.  The rounding is exact integer arithmetic,
-    ``floor((2 |a| 10^d + b) / (2 b))``, so a value on a rounding boundary is
-    never nudged by binary floating point.  NULL when the denominator is zero
-    or NULL.
+    Both sides are SQL expressions over integer counts (``"late * 100"``).  The
+    rounding is exact integer arithmetic, ``floor((2 |a| 10^d + b) / (2 b))``,
+    so a value on a rounding boundary is never nudged by binary floating
+    point.  NULL when the denominator is zero or NULL.
     """
-    a = _c(numerator).cast("long")
-    b = _c(denominator).cast("long")
-    scale = 10**digits
-    num = F.abs(a) * (2 * scale) + b
-    den = b * 2
-    # num - (num mod den) is a multiple of den, so the decimal quotient is exact.
-    whole = (num - F.pmod(num, den)).cast("decimal(38,0)") / den.cast("decimal(38,0)")
-    signed = F.when(a < 0, -whole).otherwise(whole)
-    return F.when(b > 0, (signed / F.lit(scale)).cast("double"))
+    return F.expr(round_half_up_ratio_sql(numerator, denominator, digits))

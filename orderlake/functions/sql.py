@@ -59,3 +59,21 @@ def date_key_sql(name: str) -> str:
 def year_month_sql(name: str) -> str:
     """The ``yyyy-MM`` month label of a date or timestamp."""
     return f"date_format({quote(name)}, 'yyyy-MM')"
+
+
+def round_half_up_ratio_sql(numerator: str, denominator: str, digits: int) -> str:
+    """``numerator / denominator`` rounded half away from zero as a double, in
+    exact integer arithmetic: ``floor((2 |a| 10^d + b) / (2 b)) / 10^d`` with
+    the sign of ``a``; NULL when the denominator is zero or NULL.  Both sides
+    are SQL expressions over integer counts."""
+    a = f"CAST({numerator} AS BIGINT)"
+    b = f"CAST({denominator} AS BIGINT)"
+    scale = 10**digits
+    whole = f"((abs({a}) * {2 * scale} + {b}) div ({b} * 2))"
+    return f"CASE WHEN {b} > 0 THEN CAST(sign({a}) * {whole} AS DOUBLE) / {scale} END"
+
+
+def surrogate_key_sql(name: str) -> str:
+    """The first 15 hex digits (60 bits) of the MD5 of the key text, as a
+    non-negative BIGINT."""
+    return f"CAST(conv(substring(md5(CAST({quote(name)} AS STRING)), 1, 15), 16, 10) AS BIGINT)"

@@ -144,7 +144,7 @@ def late_delivery_by_state(fact: DataFrame, dim_customer: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("items"), F.count_if(is_late()).alias("late_items")
     )
     return grouped.select(
-        "state", "items", "late_items", round_half_up_ratio(F.col("late_items") * 100, "items", 2).alias("late_rate_pct")
+        "state", "items", "late_items", round_half_up_ratio("late_items * 100", "items", 2).alias("late_rate_pct")
     )
 
 
@@ -269,7 +269,7 @@ def seller_monthly_late_rate(fact: DataFrame, dim_seller: DataFrame) -> DataFram
     ).agg(F.count(F.lit(1)).alias("items"), F.count_if(is_late()).alias("late_items"))
     return grouped.select(
         "seller_id", "year_month", "items", "late_items",
-        round_half_up_ratio(F.col("late_items") * 100, "items", 2).alias("late_rate_pct"),
+        round_half_up_ratio("late_items * 100", "items", 2).alias("late_rate_pct"),
     )
 
 

@@ -50,7 +50,7 @@ def seller_late_deliveries(fact: DataFrame, dim_seller: DataFrame, dim_product:
         "english_category",
         "total_orders",
         "late_orders",
-        round_half_up_ratio(F.col("late_orders") * 100, "total_orders", 2).alias("late_delivery_rate_pct"),
+        round_half_up_ratio("late_orders * 100", "total_orders", 2).alias("late_delivery_rate_pct"),
     )
 
 

@@ -336,5 +336,5 @@ def late_delivery_rates(groups: DataFrame, more_than: int = 5) -> DataFrame:
         "english_category",
         "total_orders",
         "late_orders",
-        round_half_up_ratio(F.col("late_orders") * 100, "total_orders", 2).alias("late_delivery_rate_pct"),
+        round_half_up_ratio("late_orders * 100", "total_orders", 2).alias("late_delivery_rate_pct"),
     )

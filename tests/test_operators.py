@@ -228,7 +228,7 @@ def test_exact_kth_smallest_with_repeats(spark):
 
 def test_half_up_rounding_is_exact(spark):
     df = spark.createDataFrame([(1, 6), (1, 8), (-1, 8), (5, 0)], "a long, b long")
-    got = [r[0] for r in df.select(round_half_up_ratio(F.col("a") * 100, "b", 2)).collect()]
+    got = [r[0] for r in df.select(round_half_up_ratio("a * 100", "b", 2)).collect()]
     assert got == [16.67, 12.5, -12.5, None]
 
 
