@@ -89,6 +89,19 @@ def clean_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keep_first(translate_products(product_attributes(products), categories), ["product_id"])
 
 
+def latest_products(products: DataFrame, categories: DataFrame, newest_first: str) -> DataFrame:
+    """One row per product from several deliveries of the product file.
+
+    ``newest_first`` ranks the deliveries (smaller is newer).  Per product the
+    newest delivery that carries it wins, and within a delivery the first row
+    by the product columns -- the same table as creating it from the oldest
+    delivery and upserting each newer one in turn, in one aggregate.
+    """
+    typed = translate_products(product_attributes(products, carry=[newest_first]), categories, carry=[newest_first])
+    order = [newest_first] + [c for c in PRODUCT_COLUMNS if c != "product_id"]
+    return keep_first(typed, ["product_id"], order_by=order).select(*PRODUCT_COLUMNS)
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Normalise status, parse the five milestones, one row per ``order_id``."""
     typed = orders.selectExpr(

@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 from orderlake.operators import gold as G
 from orderlake.operators import quality as Q
 from orderlake.operators import silver as S
-from orderlake.operators.dedup import keep_first
 from orderlake.operators.views import publish_views, register_tables
 from orderlake.plans.layers import SilverTables, StoredSilver, build_gold
 from orderlake.sources.files import read_csv
@@ -231,9 +230,7 @@ def products_latest_load(bronze_products: DataFrame, categories: DataFrame) -> D
     turn gives the same table, and landing a load twice changes nothing.
     """
     stamped = bronze_products.withColumn("_newest_first", -F.unix_micros(F.col(LOADED_AT)))
-    typed = S.translate_products(S.product_attributes(stamped, carry=["_newest_first"]), categories, carry=["_newest_first"])
-    order = ["_newest_first"] + [c for c in S.PRODUCT_COLUMNS if c != "product_id"]
-    return keep_first(typed, ["product_id"], order_by=order).select(*S.PRODUCT_COLUMNS)
+    return S.latest_products(stamped, categories, "_newest_first")
 
 
 def table_counts(spark: SparkSession, paths: Mapping[str, str], label: str) -> DataFrame:

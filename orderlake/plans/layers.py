@@ -12,10 +12,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.operators import gold as G
 from orderlake.operators import silver as S
-from orderlake.sources.lake import upsert
 from orderlake.sources.raw import RawTables
 
 
@@ -109,10 +109,14 @@ class GoldTables:
 
 
 def upserted_products(raw: RawTables, categories: DataFrame) -> DataFrame:
-    """Products after the first file and then the later batch, upserted by id."""
-    first = S.clean_products(raw.products, categories)
-    later = S.clean_products(raw.product_updates, categories)
-    return upsert(first, later, ["product_id"])
+    """Products after the first file and then the later batch, upserted by id.
+
+    Planned as one aggregate over both files, the later batch ranked newer.
+    """
+    both = raw.products.withColumn("_newest_first", F.lit(1)).unionByName(
+        raw.product_updates.withColumn("_newest_first", F.lit(0))
+    )
+    return S.latest_products(both, categories, "_newest_first")
 
 
 def build_silver(raw: RawTables) -> SilverTables:
