@@ -22,22 +22,17 @@ class SchemaConflictError(ValueError):
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for intermediate data: ``spark.checkpoint.dir``, or where
+    that is unset a folder in the session's warehouse.
 
-    Jobs that need intermediate storage -- reliable checkpoints, staging
-    copies, stream progress -- keep it here, never on an executor's local
-    disk, so a lost executor loses nothing.
+    Reliable checkpoints, staging copies and stream progress go here, never to an
+    executor's local disk, so a lost executor loses nothing.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: orderlake needs a shared folder for checkpoints and staging"
-        )
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        spark.sparkContext.setCheckpointDir(shared or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
