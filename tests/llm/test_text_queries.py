@@ -6,6 +6,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -25,9 +26,13 @@ def texts_of(spark, folder) -> dict[int, str]:
     return {row["doc_id"]: row["text"] or "" for row in rows}
 
 
+@cache
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path())
+
+
 def token_ids(text: str, end: int) -> np.ndarray:
-    tokenizer = Tokenizer.from_file(vocabulary_path())
-    return np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end], "<u4")
+    return np.array([*tokenizer().encode(text, add_special_tokens=False).ids, end], "<u4")
 
 
 def components(ids, links) -> dict:
