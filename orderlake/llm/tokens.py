@@ -7,14 +7,12 @@ its words' ids in a row, so a word seen before need not be encoded again.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
 ID_BYTES = 4
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-_SPACES = re.compile("[ \t\n\r]+")
 
 
 def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
@@ -30,7 +28,7 @@ class WordEncoder:
     ``max_cached`` entries, so memory stays bounded whatever the texts hold.
     """
 
-    def __init__(self, path: str, max_cached: int = 400_000):
+    def __init__(self, path: str, max_cached: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -38,39 +36,60 @@ class WordEncoder:
         self.max_cached = max_cached
         self.words: dict[str, bytes] = {"": b""}
         self.stems: dict[str, bytes] = {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for piece, number in vocabulary.items() if piece.endswith("</w>")]] = True
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        split = [_SPACES.split(text) if text else [] for text in texts]
+        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         if len(self.words) > self.max_cached:
             self.words = {"": b""}
         self._learn({word for words in split for word in words}.difference(self.words))
         ids = self.words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Add words to the cache, sharing the ids of stems and of trailing punctuation."""
-        parts = {word: _parts(word) for word in words}
+        stems = list(map(_stem, words))
+        rests = [word[len(stem) :] for word, stem in zip(words, stems, strict=True)]
+        stems = [stem.lower() if stem.isascii() and "<|" not in stem else stem for stem in stems]
         if len(self.stems) > self.max_cached:
             self.stems = {"": b""}
-        new = list({part for pair in parts.values() for part in pair}.difference(self.stems))
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
+        new = {*stems, *rests}.difference(self.stems)
+        letters = [part for part in new if part.isalpha()]
+        for start in range(0, len(letters), 500):
+            self._encode_words(letters[start : start + 500])
+        self._encode_parts([part for part in new if not part.isalpha()])
+        ids = self.stems
+        self.words.update((word, ids[stem] + ids[rest]) for word, stem, rest in zip(words, stems, rests, strict=True))
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode words of letters as one text, which takes less time than one by one."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES
+        if len(ends) != len(words):  # a letter was changed to something that ends a word
+            self._encode_parts(words)
+            return
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self.stems[word] = data[begin:end]
+            begin = end
+
+    def _encode_parts(self, parts: list[str]) -> None:
+        for start in range(0, len(parts), 10_000):
+            some = parts[start : start + 10_000]
             for part, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                self.stems[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, (stem, rest) in parts.items():
-            self.words[word] = self.stems[stem] + self.stems[rest]
+                self.stems[part] = np.array(found.ids, "<u4").tobytes()
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """A word as a stem and its trailing punctuation, which encode apart.
+def _stem(word: str) -> str:
+    """A word without its trailing punctuation, where the two encode apart.
 
     They do so only after a letter or digit; special tokens are kept whole.
     """
     stem = word.rstrip(_PUNCTUATION)
-    if stem == word or not stem or not stem[-1].isalnum() or "<|" in word:
-        return (word.lower() if word.isascii() and "<|" not in word else word), ""
-    return (stem.lower() if stem.isascii() else stem), word[len(stem) :]
+    return stem if stem and stem[-1].lower().isalnum() and "<|" not in word else word
 
 
 _encoders: dict[str, WordEncoder] = {}
