@@ -22,7 +22,6 @@ from orderlake.sources.schemas import RAW_SCHEMAS
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     ext = "" if args.format == "csv" else ".parquet"
     sources = {t: f"{args.raw.rstrip('/')}/{t}{ext}" for t in queries.BRONZE_TABLE}
-    options = {"multiLine": "true"} if args.format == "csv" else {}
     try:
         report = jobs.full_refresh(
             spark,
@@ -32,7 +31,6 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
             schemas=RAW_SCHEMAS,
             labels=queries.BRONZE_TABLE,
             enforce=not args.no_enforce,
-            **options,
         )
     except DataQualityError as err:
         print(err, file=sys.stderr)

@@ -19,7 +19,7 @@ def surrogate_key(natural_key: Column | str) -> Column:
     """
     if isinstance(natural_key, str):
         return F.expr(surrogate_key_sql(natural_key))
-    return F.conv(F.substring(F.md5(natural_key.cast("string")), 1, 15), 16, 10).cast("long")
+    return F.shiftrightunsigned(F.conv(F.substring(F.md5(natural_key.cast("string")), 1, 16), 16, -10).cast("long"), 1)
 
 
 def date_key(date: Column | str) -> Column:

@@ -10,6 +10,9 @@ from __future__ import annotations
 # The only accepted layout of a raw time text: yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# Decimal numbers, without the suffixes and hexadecimal forms that a cast also takes.
+NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def quote(name: str) -> str:
     """A column name quoted for SQL text."""
@@ -29,7 +32,8 @@ def upper_trimmed_sql(name: str) -> str:
 def parse_timestamp_sql(name: str) -> str:
     """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; anything else to NULL."""
     q = quote(name)
-    return f"CASE WHEN {q} RLIKE '{TIMESTAMP_TEXT_PATTERN}' THEN try_cast({q} AS TIMESTAMP_NTZ) END"
+    exact = f"{q} RLIKE '{TIMESTAMP_TEXT_PATTERN}' AND length({q}) = 19"  # $ also matches before a last line break
+    return f"CASE WHEN {exact} THEN try_cast({q} AS TIMESTAMP_NTZ) END"
 
 
 def to_cents_sql(name: str) -> str:
@@ -39,7 +43,8 @@ def to_cents_sql(name: str) -> str:
 
 def count_text_to_int_sql(name: str) -> str:
     """Integer text (``'40'``, ``'40.0'``) to int, truncated; junk gives NULL."""
-    return f"try_cast(try_cast({quote(name)} AS DOUBLE) AS INT)"
+    q = quote(name)
+    return f"CASE WHEN trim({q}) RLIKE '{NUMBER_TEXT_PATTERN}' THEN try_cast(try_cast({q} AS DOUBLE) AS INT) END"
 
 
 def cast_sql(name: str, type_name: str) -> str:
@@ -74,6 +79,5 @@ def round_half_up_ratio_sql(numerator: str, denominator: str, digits: int) -> st
 
 
 def surrogate_key_sql(name: str) -> str:
-    """The first 15 hex digits (60 bits) of the MD5 of the key text, as a
-    non-negative BIGINT."""
-    return f"CAST(conv(substring(md5(CAST({quote(name)} AS STRING)), 1, 15), 16, 10) AS BIGINT)"
+    """The first 63 bits of the MD5 of the key text, as a non-negative BIGINT."""
+    return f"shiftrightunsigned(CAST(conv(substring(md5(CAST({quote(name)} AS STRING)), 1, 16), 16, -10) AS BIGINT), 1)"

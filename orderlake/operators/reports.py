@@ -226,9 +226,9 @@ def category_value_percentiles(fact: DataFrame, dim_product: DataFrame, accuracy
     )
     qs = F.percentile_approx("total_item_value", F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75, 0.95)]), accuracy)
     grouped = (
-        joined.where(F.col("english_category").isNotNull() & F.col("total_item_value").isNotNull())
+        joined.where(F.col("english_category").isNotNull())
         .groupBy("english_category")
-        .agg(F.count(F.lit(1)).alias("items"), qs.alias("_q"))
+        .agg(F.count("total_item_value").alias("items"), qs.alias("_q"))
     )
     return grouped.select(
         "english_category",

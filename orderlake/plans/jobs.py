@@ -45,6 +45,8 @@ SILVER_TABLES = [
 ]
 GOLD_TABLES = ["dim_customer", "dim_seller", "dim_product", "dim_date", "fact_order_item"]
 FACT_PARTITION = "partition_year_month"
+#: Datasets whose quoted fields may hold line breaks; their CSV files can't be split among tasks.
+MULTILINE = {"reviews"}
 
 
 def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list[object]:
@@ -81,13 +83,14 @@ class Lake:
 def with_audit(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Stamp rows read from files with the load instant and their file's URI.
 
-    ``df`` must come straight from a file reader, whose hidden ``_metadata``
-    column names each row's file.
+    ``df`` must name each row's file in the source-file column already, or come
+    straight from a file reader, whose hidden ``_metadata`` column names it.
     """
+    source = SOURCE_FILE if SOURCE_FILE in df.columns else "_metadata.file_path"
     return df.select(
-        *df.columns,
+        *(c for c in df.columns if c != SOURCE_FILE),
         F.lit(loaded_at).cast("timestamp").alias(LOADED_AT),
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col(source).alias(SOURCE_FILE),
     )
 
 
@@ -99,7 +102,7 @@ def file_base_name(col: str) -> Column:
 def read_files(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType | str | None = None, **options) -> DataFrame:
     """Read raw files of ``fmt`` (``csv``, ``parquet``, ``json``...) as delivered."""
     if fmt == "csv":
-        return read_csv(spark, path, schema=schema, **options)
+        return read_csv(spark, path, schema=schema, file_column=SOURCE_FILE, **options)
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
@@ -158,7 +161,8 @@ def ingest(
     def land_all(table: str) -> None:
         # Loads of one table stay in order; different tables land concurrently.
         for name, files, instant in per_table[table]:
-            land(spark, files, lake.bronze(table), fmt, schemas.get(name), instant, **options)
+            lines = {"multiline": True} if fmt == "csv" and table in MULTILINE else {}
+            land(spark, files, lake.bronze(table), fmt, schemas.get(name), instant, **{**lines, **options})
 
     run_concurrently([lambda t=t: land_all(t) for t in per_table])
     return bronze_summary(spark, lake, {table: loads[0][0] for table, loads in per_table.items()})
@@ -188,7 +192,7 @@ def read_bronze(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
     raw_name = DATASETS.get(dataset)
     if raw_name in RAW_SCHEMAS:
         schema = f"{RAW_SCHEMAS[raw_name]}, {LOADED_AT} timestamp, {SOURCE_FILE} string"
-        return spark.read.schema(schema).parquet(lake.bronze(dataset))
+        return read_table(spark, lake.bronze(dataset), schema=schema)
     return read_table(spark, lake.bronze(dataset), merge_schema=True)
 
 

@@ -11,11 +11,11 @@ folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators import service_reports
 from orderlake.operators import gold as G
 from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
@@ -118,14 +118,13 @@ def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """(dimension, natural_key, sk) for every dimension row; fails on a repeated sk."""
     g = _gold(spark, raw_dir)
-    parts = [
-        g.dim_customer.select(F.lit("customer").alias("dimension"), F.col("customer_id").alias("natural_key"), F.col("customer_sk").alias("sk")),
-        g.dim_seller.select(F.lit("seller").alias("dimension"), F.col("seller_id").alias("natural_key"), F.col("seller_sk").alias("sk")),
-        g.dim_product.select(F.lit("product").alias("dimension"), F.col("product_id").alias("natural_key"), F.col("product_sk").alias("sk")),
-    ]
-    keys = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    checked = keys.withColumn("_dim_sk", F.struct("dimension", "sk"))
-    return G.fail_on_duplicate_keys(checked, "_dim_sk", "dimension").drop("_dim_sk")
+    parts = []
+    for name, table in (("customer", g.dim_customer), ("seller", g.dim_seller), ("product", g.dim_product)):
+        checked = G.fail_on_duplicate_keys(table, f"{name}_sk", name)
+        parts.append(
+            checked.select(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("natural_key"), F.col(f"{name}_sk").alias("sk"))
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def order_payment_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -148,14 +147,13 @@ def fact_month_read(spark: SparkSession, raw_dir: str, month: str | None = None)
     """Store the sales fact by purchase month, then read one month's partition.
 
     Only that month's directory is scanned (partition pruning).  The default
-    month is the latest one stored, taken from the table's file listing.
+    month is the latest one stored.
     """
     path = new_work_dir(spark, "fact-by-month") + "/gold/fact_sales"
     overwrite_table(_gold(spark, raw_dir).fact_sales, path, partition_by=J.FACT_PARTITION)
     stored = read_table(spark, path)
     if month is None:
-        months = {m.group(1) for f in stored.inputFiles() if (m := re.search(r"partition_year_month=(\d{4}-\d{2})", f))}
-        month = max(months)
+        month = stored.agg(F.max(J.FACT_PARTITION)).first()[0]
     return stored.where(F.col(J.FACT_PARTITION) == month).select(
         "order_id", "order_item_id", "seller_id", "purchased_at", "total_item_value", J.FACT_PARTITION
     )
@@ -375,3 +373,18 @@ def full_refresh(spark: SparkSession, raw_dir: str, enforce: bool = False) -> Da
         labels=BRONZE_TABLE,
         enforce=enforce,
     )
+
+
+def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return service_reports.review_response_time(_silver(spark, raw_dir).reviews, g.fact_sales, g.dim_product)
+
+
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    silver = _silver(spark, raw_dir)
+    return service_reports.late_delivery_causes(silver.order_items, silver.orders, read_raw(spark, raw_dir).order_items)
+
+
+def customer_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    silver = _silver(spark, raw_dir)
+    return service_reports.customer_cohort_retention(silver.customers, silver.orders)

@@ -1,8 +1,8 @@
 """Lake storage: Parquet tables addressed by path, written by Spark.
 
-A table is a Parquet directory.  Bronze tables only grow (append); silver and
-gold tables are replaced whole (overwrite), except silver products, which is
-kept current by an upsert.  Paths may be any Hadoop-compatible URI, so the
+Bronze tables only grow: batch loads and streams append Parquet files, each to
+folders of their own.  Silver and gold tables are replaced whole, silver products
+by an upsert, and every replacement is a new version in a folder of its own.  Paths may be any Hadoop-compatible URI, so the
 same code runs against a local folder in tests and shared object storage on a
 cluster.
 """
@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class SchemaConflictError(ValueError):
@@ -41,36 +42,72 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Below a table's folder: complete copies of a replaced table, and what streams landed.
+VERSIONS, STREAMS = "_versions", "_streams"
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``, none where it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return []
+    return sorted(found.getPath().getName() for found in system.listStatus(folder))
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The latest complete version of a replaced table; a write that failed left none."""
+    for version in reversed(_children(spark, f"{path}/{VERSIONS}")):
+        if "_SUCCESS" in _children(spark, f"{path}/{VERSIONS}/{version}"):
+            return f"{path}/{VERSIONS}/{version}"
+    return None
+
+
+def _appended(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold an appended table: batch loads, then each stream's files."""
+    batches = [path] if any(name[0] not in "_." for name in _children(spark, path)) else []
+    streams = [f"{path}/{STREAMS}/{name}" for name in _children(spark, f"{path}/{STREAMS}")]
+    return batches + [folder for folder in streams if "_spark_metadata" in _children(spark, folder)]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable table is stored at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    """Whether a table is stored at ``path``; any other trouble with it is raised, not hidden."""
+    return current_version(spark, path) is not None or bool(_appended(spark, path))
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, merge_schema: bool = False, schema: StructType | str | None = None
+) -> DataFrame:
     """Scan a stored table.  ``merge_schema`` unions the columns of all files,
-    so rows written before a column was added read it as NULL."""
-    return spark.read.option("mergeSchema", merge_schema).parquet(path)
+    so rows written before a column was added read it as NULL; a ``schema``
+    names the columns to read without opening the files first."""
+    version = current_version(spark, path)
+    parts = []
+    for folder in [version] if version else _appended(spark, path) or [path]:
+        reader = spark.read.option("mergeSchema", merge_schema)
+        parts.append((reader.schema(schema) if schema is not None else reader).parquet(folder))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the table at ``path`` with ``df``.
+    """Replace the table at ``path`` with ``df``, which may read that table.
+
+    The rows go to a new version beside the current one, which readers use until
+    the new one is complete.  A write that fails changes nothing, and a rerun
+    starts from the same table.  Earlier versions stay for readers that still
+    use them.
 
     With ``partition_by`` the table gets one directory per value.  Rows are
     first rebalanced on that column: each value's rows gather in few tasks
     (few files per directory), and adaptive execution splits a value that is
     too large for one task instead of funnelling it through one writer.
     """
-    writer_df = df
-    if partition_by:
-        writer_df = df.hint("rebalance", partition_by)
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    versions = _children(df.sparkSession, f"{path}/{VERSIONS}")
+    number = int(versions[-1]) + 1 if versions else 1
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/{VERSIONS}/{number:09d}")
 
 
 def check_append_schema(existing: DataFrame, batch: DataFrame) -> None:
@@ -123,16 +160,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str]) -> str:
     """Create the table at ``path`` from ``source`` on first load, else upsert.
 
-    Returns ``'created'`` or ``'merged'``.  The merged result is checkpointed
-    to the shared checkpoint folder before the table is replaced: reading and
-    overwriting one path in the same job would empty it, and a failure while
-    computing the merge leaves the table untouched.
+    Returns ``'created'`` or ``'merged'``.  A failure at any point leaves the
+    table as it was.
     """
     if not table_exists(spark, path):
         overwrite_table(source, path)
         return "created"
-    merged = upsert(read_table(spark, path), source, keys)
-    scratch_root(spark)
-    staged = merged.checkpoint(eager=True)
-    overwrite_table(staged, path)
+    overwrite_table(upsert(read_table(spark, path), source, keys), path)
     return "merged"

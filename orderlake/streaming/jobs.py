@@ -1,15 +1,15 @@
 """Streaming jobs: land, merge and aggregate raw files as they arrive.
 
-Every ``foreachBatch`` step is idempotent: a table is replaced by a function
-of its previous contents and the batch that gives the same table when the
-same batch is applied again.  That is what makes a re-run after a crash safe
-(Spark replays the last uncommitted batch).  Tables are checkpointed to the
-shared checkpoint folder before they replace the stored version, because a
-job cannot overwrite the files it is reading.
+Landing is exactly-once.  Each table that a ``foreachBatch`` step replaces gives
+the same rows when the batch is applied again after a stop.  Two cases are not
+covered: a stop between the two tables of an aggregate stream can leave the
+second one stale, and one during a rewrite of single months can leave those
+months incomplete until the batch is replayed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from orderlake.operators import silver as S
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.views import is_late
 from orderlake.plans.jobs import LOADED_AT, SOURCE_FILE
-from orderlake.sources.lake import overwrite_table, read_table, scratch_root, table_exists, upsert
+from orderlake.sources.lake import STREAMS, current_version, overwrite_table, read_table, scratch_root, table_exists, upsert
 from orderlake.sources.schemas import RAW_SCHEMAS
 from orderlake.streaming.files import FILE_PATH, FILE_TIME, file_stream, run_batches
 
@@ -44,7 +44,7 @@ def _replace(
             copy.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
-            .parquet(path)
+            .parquet(current_version(spark, path))
         )
     else:
         overwrite_table(copy, path, partition_by)
@@ -66,8 +66,11 @@ def land_stream(
 
     Rows keep their raw columns and gain the load instant (one per batch) and
     their source file.  Spark's file sink commits each batch once, so across
-    stops and restarts every raw row lands exactly once.
+    stops and restarts every raw row lands exactly once.  Each stream, told
+    apart by its checkpoint folder, lands in a folder of its own within the
+    table, so batch loads and other streams can fill the same table.
     """
+    own = hashlib.md5(checkpoint.rstrip("/").encode()).hexdigest()[:12]
     stream = file_stream(spark, folder, schema, fmt, max_files_per_trigger)
     raw_cols = [c for c in stream.columns if c not in (FILE_PATH, FILE_TIME)]
     stamped = stream.select(
@@ -78,7 +81,7 @@ def land_stream(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(bronze_path)
+        .start(f"{bronze_path}/{STREAMS}/{own}")
     )
     query.awaitTermination()
     if query.exception() is not None:
