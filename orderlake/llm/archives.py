@@ -225,4 +225,4 @@ def read_archives(paths: DataFrame) -> DataFrame:
                             some, size = [], 0
                 yield pa.RecordBatch.from_pylist(some, schema=schema)
 
-    return paths.select("path").repartition(F.col("path")).mapInArrow(read, PAGE_SCHEMA)
+    return shared_files.one_to_a_task(paths.select("path")).mapInArrow(read, PAGE_SCHEMA)

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 
 from orderlake.sources.lake import new_work_dir
 
+#: Tasks that read files at most; beyond, each reads several.
+MOST_TASKS = 50_000
+
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
@@ -38,3 +41,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def one_to_a_task(files: DataFrame) -> DataFrame:
+    """The rows of ``files``, each naming a file to read, dealt out to a task each.
+
+    Rows this short would otherwise be gathered in one task.
+    """
+    return files.repartition(max(min(files.count(), MOST_TASKS), 1))

@@ -225,5 +225,5 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     names=["id", "start", "n_tokens", "ids"],
                 )
 
-    spread = manifest.select("path", "start").repartition(F.col("path"))
+    spread = shared_files.one_to_a_task(manifest.select("path", "start"))
     return spread.mapInArrow(read, "id long, start long, n_tokens long, ids binary")
