@@ -24,72 +24,61 @@ class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``bytes``.
 
     ``path`` must be a vocabulary of the tokenizers library whose ids do not
-    depend on the white space around a word.  A cache is emptied once it holds
-    ``max_cached`` entries, so memory stays bounded whatever the texts hold.
+    depend on the white space around a word.  The cache has two generations:
+    once the newer one holds ``max_cached`` words it becomes the older one, from
+    which only words that are met again are taken over.  So memory stays bounded
+    whatever the texts hold, and common words are never encoded again.
     """
 
     def __init__(self, path: str, max_cached: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_cached = max_cached
         self.words: dict[str, bytes] = {"": b""}
-        self.stems: dict[str, bytes] = {"": b""}
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[number for piece, number in vocabulary.items() if piece.endswith("</w>")]] = True
+        self.older: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.id_bytes = [number.to_bytes(ID_BYTES, "little") for number in range(size)]
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [letter for letter in map(chr, range(256)) if letter.isalpha()]
+        self.byte_letters = {ord(letter): as_bytes.pre_tokenize_str(letter)[0][0] for letter in letters}
+        #: Letters that the vocabulary only puts in lower case, so that words of them go straight to its model.
+        self.letters = {letter for letter in letters if self._word_of_letters(letter) == self._whole([letter])[0]}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         if len(self.words) > self.max_cached:
-            self.words = {"": b""}
-        self._learn({word for words in split for word in words}.difference(self.words))
+            self.words, self.older = {"": b""}, self.words
+        self._learn(set().union(*split).difference(self.words))
         ids = self.words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        """Add words to the cache, sharing the ids of stems and of trailing punctuation."""
-        stems = list(map(_stem, words))
-        rests = [word[len(stem) :] for word, stem in zip(words, stems, strict=True)]
-        stems = [stem.lower() if stem.isascii() and "<|" not in stem else stem for stem in stems]
-        if len(self.stems) > self.max_cached:
-            self.stems = {"": b""}
-        new = {*stems, *rests}.difference(self.stems)
-        letters = [part for part in new if part.isalpha()]
-        for start in range(0, len(letters), 500):
-            self._encode_words(letters[start : start + 500])
-        self._encode_parts([part for part in new if not part.isalpha()])
-        ids = self.stems
-        self.words.update((word, ids[stem] + ids[rest]) for word, stem, rest in zip(words, stems, rests, strict=True))
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Encode words of letters as one text, which takes less time than one by one."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES
-        if len(ends) != len(words):  # a letter was changed to something that ends a word
-            self._encode_parts(words)
-            return
-        data, begin = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            self.stems[word] = data[begin:end]
-            begin = end
-
-    def _encode_parts(self, parts: list[str]) -> None:
-        for start in range(0, len(parts), 10_000):
-            some = parts[start : start + 10_000]
-            for part, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                self.stems[part] = np.array(found.ids, "<u4").tobytes()
-
-
-def _stem(word: str) -> str:
-    """A word without its trailing punctuation, where the two encode apart.
-
-    They do so only after a letter or digit; special tokens are kept whole.
-    """
-    stem = word.rstrip(_PUNCTUATION)
-    return stem if stem and stem[-1].lower().isalnum() and "<|" not in word else word
+        """Add words to the cache; punctuation after a word of letters encodes apart from it."""
+        ids, others = self.words, []
+        for word in words:
+            if word in self.older:
+                ids[word] = self.older[word]
+                continue
+            stem = word.rstrip(_PUNCTUATION)
+            if stem and self.letters.issuperset(stem):
+                ending = word[len(stem) :]
+                if ending not in ids:
+                    ids[ending] = self._whole([ending])[0]
+                ids[word] = self._word_of_letters(stem) + ids[ending]
+            else:
+                others.append(word)
+        ids.update(zip(others, self._whole(others), strict=True))
+
+    def _word_of_letters(self, word: str) -> bytes:
+        pieces = self.tokenizer.model.tokenize(word.lower().translate(self.byte_letters))
+        return b"".join([self.id_bytes[piece.id] for piece in pieces])
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
 
 
 _encoders: dict[str, WordEncoder] = {}
