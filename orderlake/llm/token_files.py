@@ -49,18 +49,23 @@ def grammar(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
         pairs = symbols[:-1] << 32 | symbols[1:]
         bins = (pairs * 0x9E3779B97F4A7C1 & 0xFFFFFFFFFFFF) >> 28
         counts = np.bincount(bins[~last[:-1]], minlength=_BINS)
+        at = np.flatnonzero((counts >= LEAST_COUNT)[bins] & ~last[:-1])
+        pairs, bins = pairs[at], bins[at]
         owner = np.zeros(_BINS, np.int64)
         owner[bins] = pairs
-        frequent = (counts[bins] >= LEAST_COUNT) & (owner[bins] == pairs) & ~last[:-1]
-        left = _apart(frequent)
+        owned = owner[bins] == pairs
+        at, bins = at[owned], bins[owned]
+        apart = _apart(at)
+        left, bins = at[apart], bins[apart]
         if not len(left):
             break
-        used = np.unique(bins[left])
         number = np.zeros(_BINS, np.int64)
+        number[bins] = 1
+        used = np.flatnonzero(number)
         number[used] = np.arange(size, size + len(used))
         rules.append(np.stack([owner[used] >> 32, owner[used] & 0xFFFFFFFF], axis=1))
         size += len(used)
-        symbols[left] = number[bins[left]]
+        symbols[left] = number[bins]
         last[left] = last[left + 1]
         keep = np.ones(len(symbols), bool)
         keep[left + 1] = False
@@ -69,16 +74,15 @@ def grammar(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return symbols, np.diff(ends, prepend=-1), np.concatenate([*rules, np.empty((0, 2), np.int64)]), first_rule
 
 
-def _apart(marked: np.ndarray) -> np.ndarray:
-    """Marked positions, taking every other one of those in a row, so that no two touch."""
-    at = np.flatnonzero(marked)
+def _apart(at: np.ndarray) -> np.ndarray:
+    """Which of the ascending positions to take, so that no two touch: every other one of those in a row."""
     starts = np.flatnonzero(np.diff(at, prepend=-2) > 1)
     run = np.repeat(at[starts], np.diff(starts, append=len(at)))
-    return at[(at - run) % 2 == 0]
+    return (at - run) % 2 == 0
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
-    """The ids that ``symbols`` stand for."""
+    """The ids that ``symbols`` stand for, replacing rules by their sides until only ids are left."""
     while (compound := symbols >= first_rule).any():
         left = np.arange(len(symbols)) + np.cumsum(compound) - compound
         out = np.empty(len(symbols) + int(compound.sum()), np.int64)
@@ -144,7 +148,14 @@ class Shard:
 
     def documents(self) -> list[bytes]:
         """The ids of every document as little-endian unsigned 32-bit integers."""
-        ids = expand(self.symbols.astype(np.int64), self.rules, self.first_rule).astype("<u4").tobytes()
+        made = expand(np.arange(len(self.rules)) + self.first_rule, self.rules, self.first_rule)
+        table = np.concatenate([np.arange(self.first_rule), made]).astype("<u4")
+        lengths = np.concatenate([np.ones(self.first_rule, np.int64), self.lengths])
+        sizes = lengths[self.symbols]
+        shift = (np.cumsum(lengths) - lengths)[self.symbols] - (np.cumsum(sizes) - sizes)
+        at = np.repeat(shift, sizes)
+        at += np.arange(len(at))
+        ids = table[at].tobytes()
         ends = np.cumsum(self.document_lengths()) * ID_BYTES
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
