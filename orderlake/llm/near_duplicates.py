@@ -26,6 +26,8 @@ BANDS, ROWS = 32, 4
 BITS = 2
 #: Candidates with a lower estimate are dropped: five standard errors below the similarity asked for.
 LEAST_ESTIMATE = 0.5
+#: Characters of texts whose shingles a task keeps while it confirms pairs.
+MOST_KEPT = 20_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,14 +139,22 @@ def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, last, left = ShingleHasher(), None, None
+        hasher, sets, kept = ShingleHasher(), {}, 0
+
+        def shingles(text: str) -> np.ndarray:
+            nonlocal kept
+            if text not in sets:
+                if kept > MOST_KEPT:
+                    sets.clear()
+                    kept = 0
+                sets[text] = hasher(text)
+                kept += len(text)
+            return sets[text]
+
         for batch in batches:
             similar = []
-            for scalar_a, scalar_b in zip(batch.column(2), batch.column(3), strict=True):
-                text = scalar_a.as_py()
-                if left is None or text != last:
-                    last, left = text, hasher(text)
-                right = hasher(scalar_b.as_py())
+            for text_a, text_b in zip(batch.column(2), batch.column(3), strict=True):
+                left, right = shingles(text_a.as_py() or ""), shingles(text_b.as_py() or "")
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 similar.append(shared > 0 and 100 * shared >= PERCENT * (len(left) + len(right) - shared))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
@@ -212,7 +222,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str, text_column: str
     )
     more = stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
-        found = connected_components(links.unionAll(_confirmed(more, texts)))
+        known = found.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+        found = connected_components(known.unionAll(_confirmed(more, texts)))
 
     by_class = sketches.select("id", "n_shingles", "set_key").join(classes, "set_key", "left")
     return (
