@@ -11,7 +11,7 @@ from orderlake.functions.sql import date_key_sql, surrogate_key_sql, year_month_
 def surrogate_key(natural_key: Column | str) -> Column:
     """A stable, non-negative 64-bit surrogate key from a natural key.
 
-    The key is the first 15 hex digits (60 bits) of the MD5 of the key text, so
+    The key is the first 63 bits of the MD5 of the key text, so
     it depends on the natural key alone: the same on every run, at every scale
     and in every partition, with no global sort or counter.  It is never
     negative, so it can never be the -1 "unknown" marker.  Collisions are

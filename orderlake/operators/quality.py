@@ -1,7 +1,7 @@
 """Data-quality checks on the gold item fact.
 
 Each check yields one report row ``(check, observed, threshold, passed)``.
-All eight checks share one aggregate over one pass of the fact: the two
+The whole report is one aggregate over one pass of the fact: the two
 key-membership checks are left joins to the dimensions' keys.
 :func:`enforce` evaluates every check before failing, and names all failures.
 """
@@ -40,7 +40,7 @@ def _row(check: str, observed: Column, threshold: Column, passed: Column) -> Col
     )
 
 
-def _stats(fact: DataFrame) -> list[Column]:
+def _stats() -> list[Column]:
     grain = F.struct("order_id", "order_item_id")
     return [
         F.count(F.lit(1)).alias("rows"),
@@ -53,29 +53,29 @@ def _stats(fact: DataFrame) -> list[Column]:
     ]
 
 
-def _row_checks(freshness_bound: int, freight_rate: float) -> list[Column]:
+def _row_checks(freshness_bound: int, freight_rate: float) -> dict[str, Column]:
     zero = F.lit(0)
     freight_threshold = F.col("rows") * F.lit(freight_rate)
     bound = F.lit(freshness_bound)
-    return [
-        _row("null_keys", F.col("null_keys"), zero, F.col("null_keys") == 0),
-        _row("negative_price", F.col("negative_price"), zero, F.col("negative_price") == 0),
-        _row("unique_grain", F.col("rows") - F.col("distinct_grain"), zero, F.col("rows") == F.col("distinct_grain")),
-        _row("positive_total", F.col("non_positive_total"), zero, F.col("non_positive_total") == 0),
-        _row("freshness", F.col("max_year"), bound, F.coalesce(F.col("max_year") >= bound, F.lit(False))),
-        _row(
-            "freight_anomaly_rate",
+    rows = {
+        "null_keys": (F.col("null_keys"), zero, F.col("null_keys") == 0),
+        "negative_price": (F.col("negative_price"), zero, F.col("negative_price") == 0),
+        "unique_grain": (F.col("rows") - F.col("distinct_grain"), zero, F.col("rows") == F.col("distinct_grain")),
+        "positive_total": (F.col("non_positive_total"), zero, F.col("non_positive_total") == 0),
+        "freshness": (F.col("max_year"), bound, F.coalesce(F.col("max_year") >= bound, F.lit(False))),
+        "freight_anomaly_rate": (
             F.col("freight_anomalies"),
             freight_threshold,
             F.coalesce(F.col("freight_anomalies") < freight_threshold, F.lit(False)),
         ),
-    ]
+    }
+    return {check: _row(check, *row) for check, row in rows.items()}
 
 
-def _row_level_checks(fact: DataFrame, freshness_bound: int, freight_rate: float) -> DataFrame:
-    """null_keys, negative_price, unique_grain, positive_total, freshness and
-    freight_anomaly_rate from one aggregate over the fact."""
-    return fact.agg(*_stats(fact)).select(F.inline(F.array(*_row_checks(freshness_bound, freight_rate))))
+def _row_level_check(fact: DataFrame, check: str, freshness_bound: int = 2016, freight_rate: float = 0.01) -> DataFrame:
+    """One row-level check.  Spark computes only the statistics that its row uses."""
+    row = _row_checks(freshness_bound, freight_rate)[check]
+    return fact.agg(*_stats()).select(row.alias("row")).select("row.*")
 
 
 def _orphaned(sk: str, hit: str) -> Column:
@@ -91,27 +91,27 @@ def _orphan_check(fact: DataFrame, dim: DataFrame, sk: str, check: str) -> DataF
 
 
 def null_keys(fact: DataFrame) -> DataFrame:
-    return _only(_row_level_checks(fact, 2016, 0.01), "null_keys")
+    return _row_level_check(fact, "null_keys")
 
 
 def negative_price(fact: DataFrame) -> DataFrame:
-    return _only(_row_level_checks(fact, 2016, 0.01), "negative_price")
+    return _row_level_check(fact, "negative_price")
 
 
 def unique_grain(fact: DataFrame) -> DataFrame:
-    return _only(_row_level_checks(fact, 2016, 0.01), "unique_grain")
+    return _row_level_check(fact, "unique_grain")
 
 
 def positive_total(fact: DataFrame) -> DataFrame:
-    return _only(_row_level_checks(fact, 2016, 0.01), "positive_total")
+    return _row_level_check(fact, "positive_total")
 
 
 def freshness(fact: DataFrame, bound: int = 2016) -> DataFrame:
-    return _only(_row_level_checks(fact, bound, 0.01), "freshness")
+    return _row_level_check(fact, "freshness", freshness_bound=bound)
 
 
 def freight_anomaly_rate(fact: DataFrame, rate: float = 0.01) -> DataFrame:
-    return _only(_row_level_checks(fact, 2016, rate), "freight_anomaly_rate")
+    return _row_level_check(fact, "freight_anomaly_rate", freight_rate=rate)
 
 
 def orphan_customers(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -122,10 +122,6 @@ def orphan_products(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return _orphan_check(fact, dim_product, "product_sk", "orphan_products")
 
 
-def _only(report: DataFrame, check: str) -> DataFrame:
-    return report.where(F.col("check") == check)
-
-
 def run_checks(
     fact: DataFrame,
     dim_customer: DataFrame,
@@ -145,12 +141,13 @@ def run_checks(
         products, F.col("product_sk") == products["_p_sk"], "left"
     )
     stats = joined.agg(
-        *_stats(fact),
+        *_stats(),
         F.count_if(_orphaned("customer_sk", "_c_hit")).alias("orphan_customers"),
         F.count_if(_orphaned("product_sk", "_p_hit")).alias("orphan_products"),
     )
     zero = F.lit(0)
-    rows = _row_checks(freshness_bound, freight_rate) + [
+    rows = [
+        *_row_checks(freshness_bound, freight_rate).values(),
         _row("orphan_customers", F.col("orphan_customers"), zero, F.col("orphan_customers") == 0),
         _row("orphan_products", F.col("orphan_products"), zero, F.col("orphan_products") == 0),
     ]

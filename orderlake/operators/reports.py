@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import round_half_up_ratio
 from orderlake.functions.text import upper_trimmed
 from orderlake.operators import silver as S
-from orderlake.operators.views import is_late
+from orderlake.operators.views import is_late, with_attributes
 
 
 def order_status_audit(raw_orders: DataFrame) -> DataFrame:
@@ -137,10 +137,8 @@ def monthly_sales_by_category(fact_sales: DataFrame, dim_product: DataFrame) ->
 
 def late_delivery_by_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Late-delivery rate per customer state, by the seller view's rule."""
-    f = fact.where(F.col("delivered_at").isNotNull() & F.col("est_delivery_date").isNotNull()).select(
-        "customer_sk", "delivered_at", "est_delivery_date"
-    )
-    grouped = f.join(dim_customer.select("customer_sk", "state"), "customer_sk").groupBy("state").agg(
+    f = fact.where(F.col("delivered_at").isNotNull() & F.col("est_delivery_date").isNotNull())
+    grouped = with_attributes(f, dim_customer, "customer", "state").groupBy("state").agg(
         F.count(F.lit(1)).alias("items"), F.count_if(is_late()).alias("late_items")
     )
     return grouped.select(
@@ -221,9 +219,7 @@ def freight_ratio_by_route(fact_sales: DataFrame, dim_seller: DataFrame, dim_cus
 
 def category_value_percentiles(fact: DataFrame, dim_product: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 95th percentile of item value per category."""
-    joined = fact.select("product_sk", "total_item_value").join(
-        dim_product.select("product_sk", "english_category"), "product_sk"
-    )
+    joined = with_attributes(fact, dim_product, "product", "english_category")
     qs = F.percentile_approx("total_item_value", F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75, 0.95)]), accuracy)
     grouped = (
         joined.where(F.col("english_category").isNotNull())
@@ -261,10 +257,8 @@ __all__ = [
 def seller_monthly_late_rate(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Per seller and purchase month: delivered items with an estimate, late
     ones and the late share, to see when a seller's delays began."""
-    f = fact.where(F.col("delivered_at").isNotNull() & F.col("est_delivery_date").isNotNull()).select(
-        "seller_sk", "partition_year_month", "delivered_at", "est_delivery_date"
-    )
-    grouped = f.join(dim_seller.select("seller_sk", "seller_id"), "seller_sk").groupBy(
+    f = fact.where(F.col("delivered_at").isNotNull() & F.col("est_delivery_date").isNotNull())
+    grouped = with_attributes(f, dim_seller, "seller", "seller_id").groupBy(
         "seller_id", F.col("partition_year_month").alias("year_month")
     ).agg(F.count(F.lit(1)).alias("items"), F.count_if(is_late()).alias("late_items"))
     return grouped.select(

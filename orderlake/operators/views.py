@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderlake.functions.numbers import round_half_up_ratio
+from orderlake.operators.gold import UNKNOWN_KEY
 from orderlake.operators.percentiles import exact_kth_smallest
 from orderlake.sources.lake import scratch_root
 
@@ -28,6 +29,24 @@ def is_late(delivered: str = "delivered_at", due: str = "est_delivery_date"):
     return F.col(delivered) > F.col(due)
 
 
+def _key(fact: DataFrame, party: str) -> str:
+    return f"{party}_sk" if f"{party}_sk" in fact.columns else f"{party}_id"
+
+
+def with_attributes(fact: DataFrame, dimension: DataFrame, party: str, *attributes: str) -> DataFrame:
+    """Items of a known ``party`` (customer, seller or product) with attributes of its dimension.
+
+    Joins on the surrogate key if the fact carries it, else on the natural key,
+    so a report on the sales fact needs no join to resolve keys first.  Items
+    with an unresolved key drop out before the join: they would all meet in one
+    task.
+    """
+    key = _key(fact, party)
+    known = fact.where(F.col(key) != UNKNOWN_KEY) if key.endswith("_sk") else fact
+    added = [name for name in attributes if name != key]
+    return known.drop(*added).join(dimension.select(key, *added), key)
+
+
 def seller_late_deliveries(fact: DataFrame, dim_seller: DataFrame, dim_product: DataFrame, more_than: int = 5) -> DataFrame:
     """Late-delivery rate per (seller, category) over items with both dates.
 
@@ -35,12 +54,9 @@ def seller_late_deliveries(fact: DataFrame, dim_seller: DataFrame, dim_product:
     NULL category is a group.  Only groups of more than ``more_than`` items are
     kept.
     """
-    f = fact.where(F.col("delivered_at").isNotNull() & F.col("est_delivery_date").isNotNull()).select(
-        "seller_sk", "product_sk", "delivered_at", "est_delivery_date"
-    )
-    joined = f.join(dim_seller.select("seller_sk", "seller_id"), "seller_sk").join(
-        dim_product.select("product_sk", "english_category"), "product_sk"
-    )
+    f = fact.where(F.col("delivered_at").isNotNull() & F.col("est_delivery_date").isNotNull())
+    joined = with_attributes(f, dim_seller, "seller", "seller_id")
+    joined = with_attributes(joined, dim_product, "product", "english_category")
     grouped = joined.groupBy("seller_id", "english_category").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(is_late()).alias("late_orders"),
@@ -60,10 +76,10 @@ def delivery_lag_by_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame
     A lag counts date boundaries (23:59 to 00:01 next day is one); negative
     lags are kept.  The mean is over item rows, rounded to one decimal.
     """
-    f = fact.where(F.col("delivered_at").isNotNull() & F.col("purchased_at").isNotNull()).select(
-        "customer_sk", F.datediff(F.to_date("delivered_at"), F.to_date("purchased_at")).alias("lag")
+    f = fact.where(F.col("delivered_at").isNotNull() & F.col("purchased_at").isNotNull()).withColumn(
+        "lag", F.datediff(F.to_date("delivered_at"), F.to_date("purchased_at"))
     )
-    joined = f.join(dim_customer.select("customer_sk", "state"), "customer_sk")
+    joined = with_attributes(f, dim_customer, "customer", "state")
     grouped = joined.groupBy("state").agg(
         F.sum("lag").alias("lag_sum"),
         F.count(F.lit(1)).alias("delivered_order_count"),
@@ -84,10 +100,8 @@ def negative_reviews_mom(fact: DataFrame, dim_product: DataFrame, dim_date: Data
     has one; each category's first month has a NULL change.  The window sorts
     one category's months, a few dozen rows, never its items.
     """
-    f = fact.where((F.col("review_score") > 0) & (F.col("review_score") <= max_score)).select("product_sk", "date_sk")
-    joined = f.join(dim_product.select("product_sk", "english_category"), "product_sk").join(
-        dim_date.select("date_sk", "date"), "date_sk"
-    )
+    f = fact.where((F.col("review_score") > 0) & (F.col("review_score") <= max_score))
+    joined = with_attributes(f, dim_product, "product", "english_category").join(dim_date.select("date_sk", "date"), "date_sk")
     monthly = joined.groupBy("english_category", F.date_format("date", "yyyy-MM").alias("year_month")).agg(
         F.count(F.lit(1)).alias("negative_review_count")
     )
@@ -101,14 +115,18 @@ def negative_reviews_mom(fact: DataFrame, dim_product: DataFrame, dim_date: Data
 
 
 def _category_values(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return fact.select("order_id", "product_sk", "total_item_value").join(
-        dim_product.select("product_sk", "english_category"), "product_sk"
-    )
+    joined = with_attributes(fact, dim_product, "product", "english_category")
+    return joined.select("order_id", _key(fact, "product"), "english_category", "total_item_value")
+
 
+def _above_threshold(values: DataFrame, dim_product: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Items above their category's threshold, which they meet by product.
 
-def _above_threshold(values: DataFrame, thresholds: DataFrame) -> DataFrame:
-    joined = values.join(thresholds, "english_category")
-    return joined.where(F.col("total_item_value") > F.col("p95_value")).select(
+    Joining items on the category would gather a large category in one task.
+    """
+    key = _key(values, "product")
+    limits = dim_product.select(key, "english_category").join(thresholds, "english_category").select(key, "p95_value")
+    return values.join(limits, key).where(F.col("total_item_value") > F.col("p95_value")).select(
         "order_id",
         "english_category",
         F.col("total_item_value").cast("double").alias("total_item_value"),
@@ -130,7 +148,7 @@ def anomalous_order_values(fact: DataFrame, dim_product: DataFrame, percentile:
         .groupBy("english_category")
         .agg(F.percentile_approx("total_item_value", percentile, accuracy).alias("p95_value"))
     )
-    return _above_threshold(values, thresholds)
+    return _above_threshold(values, dim_product, thresholds)
 
 
 def anomalous_order_values_exact(
@@ -149,7 +167,7 @@ def anomalous_order_values_exact(
         scratch_root(values.sparkSession)
         values = values.checkpoint(eager=True)
     kth = exact_kth_smallest(values, "english_category", "total_item_value", percentile)
-    return _above_threshold(values, kth.select("english_category", F.col("kth").alias("p95_value")))
+    return _above_threshold(values, dim_product, kth.select("english_category", F.col("kth").alias("p95_value")))
 
 
 def register_tables(gold: dict[str, DataFrame]) -> list[str]:

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.keys import date_key
 from orderlake.operators import service_reports
 from orderlake.operators import gold as G
 from orderlake.operators import quality as Q
@@ -164,27 +165,27 @@ def fact_month_read(spark: SparkSession, raw_dir: str, month: str | None = None)
 
 def seller_late_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
-    return V.seller_late_deliveries(g.fact_order_item, g.dim_seller, g.dim_product)
+    return V.seller_late_deliveries(g.fact_sales, g.dim_seller, g.dim_product)
 
 
 def delivery_lag_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
-    return V.delivery_lag_by_state(g.fact_order_item, g.dim_customer)
+    return V.delivery_lag_by_state(g.fact_sales, g.dim_customer)
 
 
 def negative_reviews_mom(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
-    return V.negative_reviews_mom(g.fact_order_item, g.dim_product, g.dim_date)
+    return V.negative_reviews_mom(g.fact_sales.withColumn("date_sk", date_key("purchase_date")), g.dim_product, g.dim_date)
 
 
 def anomalous_order_values(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
-    return V.anomalous_order_values(g.fact_order_item, g.dim_product)
+    return V.anomalous_order_values(g.fact_sales, g.dim_product)
 
 
 def anomalous_order_values_exact(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
-    return V.anomalous_order_values_exact(g.fact_order_item, g.dim_product)
+    return V.anomalous_order_values_exact(g.fact_sales, g.dim_product)
 
 
 # --- data quality -------------------------------------------------------------
@@ -272,7 +273,7 @@ def monthly_sales_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def late_delivery_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
-    return R.late_delivery_by_state(g.fact_order_item, g.dim_customer)
+    return R.late_delivery_by_state(g.fact_sales, g.dim_customer)
 
 
 def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -295,12 +296,12 @@ def freight_ratio_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def category_value_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
-    return R.category_value_percentiles(g.fact_order_item, g.dim_product)
+    return R.category_value_percentiles(g.fact_sales, g.dim_product)
 
 
 def seller_monthly_late_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
-    return R.seller_monthly_late_rate(g.fact_order_item, g.dim_seller)
+    return R.seller_monthly_late_rate(g.fact_sales, g.dim_seller)
 
 
 def geolocation_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -288,3 +288,10 @@ def test_exact_kth_smallest_bracket_and_fallback(spark, accuracy, margin):
         values = sorted(float((i * 7919) % 1000) for i in rows)
         k = -(-95 * len(values) // 100)
         assert got[g] == (len(values), k, values[k - 1])
+
+
+def test_exact_kth_smallest_when_most_rows_share_a_value(spark):
+    df = spark.range(10_000).selectExpr("'g' AS g", "IF(id < 9000, 5.0D, id) AS v")
+    shared = exact_kth_smallest(df, "g", "v", 0.5)
+    assert [tuple(r) for r in shared.collect()] == [("g", 10_000, 5_000, 5.0)]
+    assert exact_kth_smallest(df, "g", "v", 0.95).first()["kth"] == 9_499.0

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from orderlake.operators import views as V
 from orderlake.plans import jobs as J
 from orderlake.plans import queries as Q
 from orderlake.sources.lake import read_table
@@ -99,3 +100,33 @@ def test_deduplication_combines_before_the_shuffle(spark):
     exchange = plan.find("Exchange hashpartitioning(order_id")
     # Printed top-down: the final aggregate and the exchange appear above the partial step.
     assert partial != -1 and exchange != -1 and exchange < partial
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize(
+    "name, table", [("seller_late_deliveries", "sellers"), ("delivery_lag_by_state", "customers"), ("negative_reviews_mom", "products")]
+)
+def test_views_join_each_dimension_once(spark, name, table):
+    assert len(re.findall(rf"FileScan.*raw_{table}\.parquet", _plan(getattr(Q, name)(spark, data_dir("sf0.001"))))) == 1
+
+
+def test_items_are_not_shuffled_by_category(spark, no_broadcasts):
+    fact = spark.createDataFrame([("o1", 1, 10.0), ("o2", -1, 90.0)], "order_id string, product_sk long, total_item_value double")
+    products = spark.createDataFrame([(1, "toys")], "product_sk long, english_category string")
+    plan = V.anomalous_order_values(fact, products)._jdf.queryExecution().executedPlan().treeString()
+    by_category = plan.split("Exchange hashpartitioning(english_category")[1:]
+    # What is shuffled by category is either products or partly combined quantile sketches.
+    assert by_category and all("order_id" not in part.split("Exchange")[0] for part in by_category)
+    assert "NOT (product_sk" in plan
+
+
+def test_a_single_check_computes_only_its_own_statistic(spark):
+    assert "count(distinct" in _plan(Q.dq_unique_grain(spark, data_dir("sf0.001")))
+    assert "count(distinct" not in _plan(Q.dq_negative_price(spark, data_dir("sf0.001")))
