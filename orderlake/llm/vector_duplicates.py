@@ -97,13 +97,21 @@ def _matrix(vectors: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
 
 
 def compare_leaf(
-    tree: int, ids: np.ndarray, copies: np.ndarray, units: np.ndarray, leaves: np.ndarray, side: np.ndarray, least: float
+    tree: int,
+    leaf: int,
+    ids: np.ndarray,
+    copies: np.ndarray,
+    units: np.ndarray,
+    leaves: np.ndarray,
+    side: np.ndarray,
+    least: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links in a leaf: the linked rows, how many vectors each gains and the smallest id of its group.
 
     ``side`` tells the two blocks of a large leaf apart; pairs are compared across
     sides, or all with all where there is one side.  A pair that already met in an
-    earlier tree, by ``leaves``, adds nothing to the counts.
+    earlier tree, by ``leaves``, adds nothing to the counts, and one that shares two
+    leaves of this tree adds to them in the smaller one alone.
     """
     one = side.min() == side.max()
     left = np.arange(len(ids)) if one else np.flatnonzero(side == side.min())
@@ -114,7 +122,8 @@ def compare_leaf(
         i, j = i[i < j], j[i < j]
     different = ids[i] != ids[j]
     i, j = i[different], j[different]
-    new = np.ones(len(i), bool)
+    second = leaves[:, tree].sum(axis=1) - leaf
+    new = (second[i] != second[j]) | (second[i] >= leaf)
     for earlier in range(tree):
         a, b = leaves[i, earlier], leaves[j, earlier]
         new &= ~((a[:, 0] == b[:, 0]) | (a[:, 0] == b[:, 1]) | (a[:, 1] == b[:, 0]) | (a[:, 1] == b[:, 1]))
@@ -220,6 +229,7 @@ def near_duplicate_vectors(
         else:
             linked, gained, root = compare_leaf(
                 group["tree"][0].as_py(),
+                group["leaf"][0].as_py(),
                 ids,
                 group["copies"].to_numpy(),
                 _units(_matrix(group["vector"], kind)),

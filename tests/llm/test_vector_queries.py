@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from orderlake.llm import queries
+from orderlake.llm.vector_duplicates import near_duplicate_vectors
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -48,3 +49,30 @@ def test_links_are_true_and_nearly_all_found(spark, folder):
     assert len(rows) == n
     assert all(row["n_links"] <= expected.get(row["vec_id"], 0) for row in rows)
     assert sum(row["n_links"] for row in rows) >= 0.9 * sum(expected.values())
+
+
+def linked_pairs(n, width, mean_cosine, cosine):
+    """Vectors of length one about a common direction, and a partner for each at ``cosine``."""
+    random = np.random.default_rng(n)
+    own, other = random.normal(size=(2, n, width - 1))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    other -= (own * other).sum(axis=1, keepdims=True) * own
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    turned = (cosine - mean_cosine) / (1 - mean_cosine)
+    sides = (own, turned * own + np.sqrt(1 - turned**2) * other)
+    common = np.full((n, 1), np.sqrt(mean_cosine))
+    return [np.hstack([common, np.sqrt(1 - mean_cosine) * side]) for side in sides]
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.6])
+def test_links_in_large_labels_count_once_and_are_nearly_all_found(spark, mean_cosine):
+    vectors = np.concatenate(linked_pairs(4000, 64, mean_cosine, 0.935))
+    cosine = vectors @ vectors.T
+    np.fill_diagonal(cosine, 0)
+    expected = (cosine >= 0.93).sum(axis=1)
+    rows = [(i, "a", vector.tolist()) for i, vector in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "key long, label string, vector array<double>")
+    found = {r["id"]: r["n_links"] for r in near_duplicate_vectors(table, "key", "vector", "label").collect()}
+    assert len(found) == len(rows)
+    assert all(found[i] <= n for i, n in enumerate(expected))
+    assert sum(found.values()) >= 0.9 * expected.sum()
