@@ -18,7 +18,12 @@ from orderlake.llm.components import connected_components
 from orderlake.llm.shared_files import stored
 from orderlake.llm.vectors import is_finite
 
-TREES = 10
+#: A label that is split gets as many trees as its links need, within these bounds; where the most
+#: don't do, its leaves are larger instead.
+FEWEST_TREES, MOST_TREES = 10, 40
+#: Pairs at the least cosine that a label's trees are tried on, and the share of them that has to meet.
+TRIED_PAIRS = 1000
+LEAST_MET = 0.96
 #: Vectors that a leaf should hold; splits stop there.
 LEAF_ROWS = 512
 #: Vectors compared at once; a larger leaf is compared block by block.
@@ -30,12 +35,6 @@ FITTED_ROWS = 16_384
 FITTED_LEAF_ROWS = 16
 
 
-def _directions(width: int) -> np.ndarray:
-    """Random directions by tree and level; levels beyond the last start over."""
-    out = np.random.default_rng(width).normal(size=(TREES, 40, width))
-    return out / np.linalg.norm(out, axis=2, keepdims=True)
-
-
 def _units(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -44,52 +43,78 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 class Tree:
     """Splits at the centre of each node's fitted vectors, along one direction a level.
 
-    Nodes below the fitted ones split at the centre of their last fitted ancestor.
+    Nodes below the fitted ones split at the centre of their last fitted ancestor,
+    and at zero where no vectors are fitted.
     """
 
-    def __init__(self, directions: np.ndarray, fitted: np.ndarray):
-        self.directions = directions
-        self.levels = max(int(np.log2(max(len(fitted), 1) / FITTED_LEAF_ROWS)), 0)
+    def __init__(self, number: int, fitted: np.ndarray, depth: int):
+        width = fitted.shape[1]
+        self.directions = np.random.default_rng([width, number]).normal(size=(depth, width))
+        self.directions /= np.linalg.norm(self.directions, axis=1, keepdims=True)
+        self.levels = min(max(int(np.log2(max(len(fitted), 1) / FITTED_LEAF_ROWS)), 0), depth)
         self.splits: list[np.ndarray] = []
         node = np.zeros(len(fitted), np.int64)
-        self.centres = fitted.mean(axis=0, keepdims=True) if len(fitted) else np.zeros((1, directions.shape[1]))
-        for level in range(self.levels):
-            self.splits.append(self.centres @ directions[level])
-            node = 2 * node + (fitted @ directions[level] > self.splits[-1][node])
-            sums = np.zeros((2 << level, fitted.shape[1]))
-            np.add.at(sums, node, fitted)
-            counts = np.bincount(node, minlength=2 << level)[:, None]
-            self.centres = np.where(counts > 0, sums / np.maximum(counts, 1), np.repeat(self.centres, 2, axis=0))
-
-    def leaves(self, units: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """Each vector's leaf at its own depth, and the leaf across its closest split.
+        centres = fitted.mean(axis=0, keepdims=True) if len(fitted) else np.zeros((1, width))
+        for level, direction in enumerate(self.directions):
+            self.splits.append(centres @ direction)
+            if level < self.levels:
+                node = 2 * node + (fitted @ direction > self.splits[-1][node])
+                order = np.argsort(node, kind="stable")
+                filled, first, counts = np.unique(node[order], return_index=True, return_counts=True)
+                centres = np.repeat(centres, 2, axis=0)
+                centres[filled] = np.add.reduceat(fitted[order], first) / counts[:, None]
+
+    def leaves(self, units: np.ndarray, depth: int) -> np.ndarray:
+        """Each vector's leaf at ``depth``, and the leaf across its closest split.
 
         The second is the same as the first unless that split is within ``SPILL``.
         """
         node = other = np.zeros(len(units), np.int64)
         closest = np.full(len(units), SPILL)
-        for level in range(int(depth.max(initial=0))):
-            direction = self.directions[level % len(self.directions)]
-            if level < self.levels:
-                split = self.splits[level][node]
-            else:
-                split = self.centres[node >> (level - self.levels)] @ direction
-            distance = units @ direction - split
-            below = depth > level
-            nearer = below & (np.abs(distance) < closest)
+        for level in range(depth):
+            splits, below = self.splits[level], max(level - self.levels, 0)
+            along = units @ self.directions[level]
+            distance = along - splits[node >> below]
+            nearer = np.abs(distance) < closest
             side = distance > 0
-            child = 2 * node + side
-            other = np.where(nearer, 2 * node + ~side, np.where(below, self._step(other, units, direction, level), other))
+            other = np.where(nearer, 2 * node + ~side, 2 * other + (along > splits[other >> below]))
             closest = np.where(nearer, np.abs(distance), closest)
-            node = np.where(below, child, node)
-        return np.stack([node, np.where(closest < SPILL, other, node)], axis=1)
+            node = 2 * node + side
+        return np.stack([node, other], axis=1)
 
-    def _step(self, node: np.ndarray, units: np.ndarray, direction: np.ndarray, level: int) -> np.ndarray:
-        if level < self.levels:
-            split = self.splits[level][node]
-        else:
-            split = self.centres[node >> (level - self.levels)] @ direction
-        return 2 * node + (units @ direction > split)
+
+def _meet(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether vectors with the leaves ``a`` and ``b`` of a tree share one."""
+    return (a[:, 0] == b[:, 0]) | (a[:, 0] == b[:, 1]) | (a[:, 1] == b[:, 0]) | (a[:, 1] == b[:, 1])
+
+
+def grow_forest(fitted: np.ndarray, depth: int, least: float) -> tuple[list[Tree], int]:
+    """Trees in which nearly all pairs with the cosine ``least`` meet, and the depth of their leaves.
+
+    Deep trees and vectors that lie close together part more pairs.  The trees are
+    tried on fitted vectors, each turned towards another one as far as a link
+    allows, and added until enough pairs meet.  If ``MOST_TREES`` don't do, the
+    leaves are taken from a level higher up.
+    """
+    random = np.random.default_rng(fitted.shape[1])
+    known = fitted if len(fitted) else _units(random.normal(size=(TRIED_PAIRS, fitted.shape[1])))
+    one, towards = known[random.integers(len(known), size=(2, TRIED_PAIRS))]
+    away = towards + 1e-6 * random.normal(size=one.shape)
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    pairs = np.concatenate([one, least * one + np.sqrt(max(1 - least**2, 0)) * away])
+    trees: list[Tree] = []
+    full_depth = depth
+    while True:
+        apart = np.ones(TRIED_PAIRS, bool)
+        for number in range(MOST_TREES):
+            if number == len(trees):
+                trees.append(Tree(number, fitted, full_depth))
+            places = trees[number].leaves(pairs, depth)
+            apart &= ~_meet(places[:TRIED_PAIRS], places[TRIED_PAIRS:])
+            if depth == 0 or (number + 1 >= FEWEST_TREES and apart.mean() <= 1 - LEAST_MET):
+                return trees[: number + 1], depth
+        depth -= 1
 
 
 def _matrix(vectors: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
@@ -125,8 +150,7 @@ def compare_leaf(
     second = leaves[:, tree].sum(axis=1) - leaf
     new = (second[i] != second[j]) | (second[i] >= leaf)
     for earlier in range(tree):
-        a, b = leaves[i, earlier], leaves[j, earlier]
-        new &= ~((a[:, 0] == b[:, 0]) | (a[:, 0] == b[:, 1]) | (a[:, 1] == b[:, 0]) | (a[:, 1] == b[:, 1]))
+        new &= ~_meet(leaves[i, earlier], leaves[j, earlier])
     gained = np.bincount(i[new], copies[j[new]], len(ids)) + np.bincount(j[new], copies[i[new]], len(ids))
     group, before = ids.copy(), None
     while before is None or (group != before).any():
@@ -163,30 +187,35 @@ def near_duplicate_vectors(
     distinct = stored(
         table.where(usable).groupBy(*keys).agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
+    depth = F.greatest(F.ceil(F.log2(F.col("size") / LEAF_ROWS)), F.lit(0)).cast("int")
     groups = distinct.groupBy("label", F.size("vector").alias("width")).agg(F.count("*").alias("size"))
+    groups = stored(groups.select("label", "width", depth.alias("depth")), "vector-groups")
     sized = distinct.withColumn("width", F.size("vector")).join(groups, ["label", "width"])
 
-    sample: dict[tuple[str, int], list] = {}
-    for row in distinct.orderBy(F.xxhash64("id")).limit(FITTED_ROWS).select("label", "vector").toLocalIterator():
-        sample.setdefault((row["label"], len(row["vector"])), []).append(row["vector"])
-    fitted = {key: _units(np.array(vectors, np.float64)) for key, vectors in sample.items()}
-    shared = rows.sparkSession.sparkContext.broadcast(fitted)
+    sample: dict[tuple[str, int, int], list] = {}
+    drawn = sized.where("depth > 0").orderBy(F.xxhash64("id")).limit(FITTED_ROWS)
+    for row in drawn.select("label", "width", "depth", "vector").toLocalIterator():
+        sample.setdefault((row["label"], row["width"], row["depth"]), []).append(row["vector"])
+    forests: dict[tuple[str | None, int, int], tuple[list[Tree], int]] = {
+        (None, width, depth): grow_forest(np.empty((0, width)), depth, least_cosine)
+        for width, depth in groups.select("width", "depth").distinct().collect()
+    }
+    for (label, width, depth), vectors in sample.items():
+        if len(vectors) >= FITTED_LEAF_ROWS:
+            forests[label, width, depth] = grow_forest(_units(np.array(vectors, np.float64)), depth, least_cosine)
+    shared = rows.sparkSession.sparkContext.broadcast(forests)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forests: dict[tuple[str, int], list[Tree]] = {}
         for batch in batches:
             frame = batch.to_pandas()
-            for (label, width), part in frame.groupby(["label", "width"], sort=False):
-                if (label, width) not in forests:
-                    known = shared.value.get((label, width), np.empty((0, width)))
-                    forests[label, width] = [Tree(lines, known) for lines in _directions(width)]
+            for (label, width, level), part in frame.groupby(["label", "width", "depth"], sort=False):
+                trees, depth = shared.value.get((label, width, level)) or shared.value[None, width, level]
                 raw = np.stack(part["vector"].to_numpy())
-                depth = np.ceil(np.log2(np.maximum(part["size"].to_numpy() / LEAF_ROWS, 1))).astype(np.int64)
                 units = _units(raw.astype(np.float64))
-                leaves = np.stack([tree.leaves(units, depth) for tree in forests[label, width]], axis=1)
+                leaves = np.stack([tree.leaves(units, depth) for tree in trees], axis=1)
                 vectors = [row.tobytes() for row in raw.astype(kind)]
                 places = [row.tobytes() for row in leaves.astype("<i8")]
-                for tree in range(TREES):
+                for tree in range(len(trees)):
                     for which in (0, 1):
                         leaf = leaves[:, tree, which]
                         take = np.flatnonzero((leaf != leaves[:, tree, 0]) | (which == 0))
@@ -205,7 +234,7 @@ def near_duplicate_vectors(
                         )
 
     placed = stored(
-        sized.select("label", "width", "size", "id", "copies", "vector").mapInArrow(
+        sized.select("label", "width", "depth", "id", "copies", "vector").mapInArrow(
             plant,
             "label string, width int, tree int, leaf long, id long, copies long, vector binary, leaves binary",
         ),
@@ -233,7 +262,7 @@ def near_duplicate_vectors(
                 ids,
                 group["copies"].to_numpy(),
                 _units(_matrix(group["vector"], kind)),
-                np.frombuffer(b"".join(group["leaves"].to_pylist()), "<i8").reshape(len(ids), TREES, 2),
+                np.frombuffer(b"".join(group["leaves"].to_pylist()), "<i8").reshape(len(ids), -1, 2),
                 side,
                 least_cosine,
             )

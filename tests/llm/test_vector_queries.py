@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from orderlake.llm import queries
-from orderlake.llm.vector_duplicates import near_duplicate_vectors
+from orderlake.llm.vector_duplicates import grow_forest, near_duplicate_vectors
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -76,3 +76,15 @@ def test_links_in_large_labels_count_once_and_are_nearly_all_found(spark, mean_c
     assert len(found) == len(rows)
     assert all(found[i] <= n for i, n in enumerate(expected))
     assert sum(found.values()) >= 0.9 * expected.sum()
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.5, 0.7])
+def test_trees_for_millions_of_vectors_keep_links_together(mean_cosine):
+    fitted, _ = linked_pairs(16_384, 64, mean_cosine, 0.93)
+    one, other = linked_pairs(2000, 64, mean_cosine, 0.93)
+    trees, depth = grow_forest(fitted, 15, 0.93)
+    met = np.zeros(len(one), bool)
+    for tree in trees:
+        a, b = tree.leaves(one, depth), tree.leaves(other, depth)
+        met |= (a[:, :, None] == b[:, None, :]).any(axis=(1, 2))
+    assert met.mean() >= 0.9
