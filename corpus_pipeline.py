@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before it kept.  Its result is
 written as Parquet and read again, so a later stage never repeats its work.
+Document ids may be null or repeat, so stages tell rows apart by a key of their own.
 """
 
 from __future__ import annotations
@@ -16,16 +17,38 @@ from orderlake.llm.repeats import remove_repeats
 from orderlake.llm.shared_files import stored
 
 
+#: A number that no other row has; the first stage adds it and the others pass it on.
+ROW = "row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with row keys, stored where they are new so that they stay the same."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return queries.scored(docs, labels).where(F.col("score") >= queries.LEAST_QUALITY).select(docs.columns)
+    good = queries.scored(docs, labels).where(F.col("score") >= queries.LEAST_QUALITY).select(docs.columns)
+    return good if ROW in docs.columns else good.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    dropped = near_duplicate_groups(docs, "doc_id", "text").where("NOT kept").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the smallest document id of every group of near-duplicates.
+
+    Repeated rows are near-duplicates too, with or without an id.  Texts without a
+    word are alike if their ids are.
+    """
+    docs = keyed(docs)
+    groups = near_duplicate_groups(docs, ROW, "text").withColumnRenamed("id", ROW)
+    alike = F.col("n_shingles").eqNullSafe(0) & F.col("doc_id").isNotNull()
+    first = (
+        docs.select(ROW, "doc_id")
+        .join(groups, ROW)
+        .groupBy(F.when(~alike, F.col("component_id")), F.when(alike, F.col("doc_id")))
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    )
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,10 +56,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A character that a cut goes through is left out whole.
     """
-    cut = remove_repeats(docs, "doc_id", "text").where("size(removed) > 0")
+    docs = keyed(docs)
+    cut = remove_repeats(docs, ROW, "text").where("size(removed) > 0")
     rest = F.replace(F.expr("make_valid_utf8(CAST(kept AS string))"), F.lit("�"), F.lit(""))
-    changed = cut.select(F.col("id").alias("doc_id"), rest.alias("rest"))
-    texts = docs.join(changed, "doc_id", "left").where("rest IS NULL OR trim(rest) <> ''")
+    changed = cut.select(F.col("id").alias(ROW), rest.alias("rest"))
+    texts = docs.join(changed, ROW, "left").where("rest IS NULL OR trim(rest) <> ''")
     texts = texts.withColumn("text", F.coalesce("rest", "text")).withColumn(
         "n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest").cast("long"))
     )
@@ -45,8 +69,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that domains, languages and sources get their shares."""
-    uses = mix_sources(docs, "doc_id", "text", queries.source_tree(), queries.MIX_WEIGHTS, max_epochs=2)
-    return docs.join(uses.select(F.col("id").alias("doc_id")), "doc_id").select(docs.columns)
+    docs = keyed(docs)
+    uses = mix_sources(docs, ROW, "text", queries.source_tree(), queries.MIX_WEIGHTS, max_epochs=2)
+    return docs.join(uses.select(F.col("id").alias(ROW)), ROW).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
