@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import queries
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.near_duplicates import near_duplicate_groups
-from orderlake.llm.repeats import remove_repeats
+from orderlake.llm.repeats import cut_repeated_passages
 from orderlake.llm.shared_files import stored
 
 
@@ -52,12 +52,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that repeat, and drop documents of which nothing else is left.
+    """Cut passages of over 50 words, or 400 bytes, that repeat, and drop documents of which nothing else is left.
 
     A character that a cut goes through is left out whole.
     """
     docs = keyed(docs)
-    cut = remove_repeats(docs, ROW, "text").where("size(removed) > 0")
+    cut = cut_repeated_passages(docs, ROW, "text")
     rest = F.replace(F.expr("make_valid_utf8(CAST(kept AS string))"), F.lit("�"), F.lit(""))
     changed = cut.select(F.col("id").alias(ROW), rest.alias("rest"))
     texts = docs.join(changed, ROW, "left").where("rest IS NULL OR trim(rest) <> ''")

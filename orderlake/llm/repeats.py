@@ -1,6 +1,6 @@
 """Removing long passages that repeat anywhere in a corpus, exactly to the byte.
 
-Every window of ``MATCH`` bytes belongs to one segment: the run of windows that
+Every window of a match's length belongs to one segment: the run of windows that
 share the smallest hash among their ``ANCHOR``-byte strings.  Equal windows share
 it too, so only segments with the same smallest hash can repeat one another.
 Such segments are gathered in bounded shards, and each shard gets a run-length
@@ -11,6 +11,7 @@ ends of runs tell all long matches.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.shared_files import stored
 
-MATCH = 400
+#: Bytes of a match, and the fewest that the index can look for.
+MATCH, SHORTEST_MATCH = 400, 224
+#: Repeated passages of more words than this are cut.
+MOST_WORDS = 50
+#: Bytes that every word counts for at least when passages are looked for, without the space behind it.
+WORD_BYTES = 7
+#: A passage of ``MATCH`` bytes can begin within a short word, whose letters then don't count.
+PASSAGE = MATCH - WORD_BYTES + 1
 ANCHOR = 128
 #: Window starts in a segment; periodic texts would have longer ones.
 SEGMENT_STARTS = 512
@@ -66,22 +74,22 @@ def _string_hashes(sums: np.ndarray, width: int) -> np.ndarray:
     return _mixed((sums[width:] - sums[:-width]) * _DOWN[: len(sums) - width])
 
 
-def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Segments of at most ``CHUNK + MATCH - 1`` bytes of a text.
+def segments(data: np.ndarray, match: int = MATCH) -> tuple[np.ndarray, ...]:
+    """Segments of at most ``CHUNK + match - 1`` bytes of a text.
 
     Returns their starts, lengths, smallest hashes, hashes of their bytes, and
     whether a window may repeat within the segment itself.
     """
     sums = _sums(data)
     hashes = _string_hashes(sums, ANCHOR)
-    width = MATCH - ANCHOR + 1
+    width = match - ANCHOR + 1
     smallest = _sliding(hashes, width, np.minimum)
     begins = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     sizes = np.diff(begins, append=len(smallest))
     parts = -(-sizes // SEGMENT_STARTS)
     nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     starts = np.repeat(begins, parts) + nth * SEGMENT_STARTS
-    lengths = np.diff(starts, append=len(smallest)) + MATCH - 1
+    lengths = np.diff(starts, append=len(smallest)) + match - 1
     keys = smallest[starts]
     padding = np.zeros(width - 1, np.uint64)
     chosen = hashes[_sliding(np.concatenate([padding, smallest, padding]), width, np.maximum) == hashes]
@@ -114,8 +122,8 @@ def suffix_order(letters: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
         length *= 2
 
 
-def repeated(parts: list[bytes]) -> list[tuple[int, int, int]]:
-    """Runs of bytes of ``parts`` that are covered by a string of ``MATCH`` bytes found twice.
+def repeated(parts: list[bytes], match: int = MATCH) -> list[tuple[int, int, int]]:
+    """Runs of bytes of ``parts`` that are covered by a string of ``match`` bytes found twice.
 
     Each run is (part, start, end).
     """
@@ -130,11 +138,11 @@ def repeated(parts: list[bytes]) -> list[tuple[int, int, int]]:
     transform = np.where(first[suffixes], -1, letters[suffixes - 1].astype(np.int64))
     run_ends = np.flatnonzero((transform[1:] != transform[:-1]) | (transform[1:] < 0))
     p, q = suffixes[run_ends], suffixes[run_ends + 1]
-    far = MATCH - 224
-    long = np.flatnonzero((ends[p] - p >= MATCH) & (ends[q] - q >= MATCH) & (named[p] == named[q]))
+    far = match - 224
+    long = np.flatnonzero((ends[p] - p >= match) & (ends[q] - q >= match) & (named[p] == named[q]))
     long = long[named[p[long] + far] == named[q[long] + far]]
     p, q = p[long], q[long]
-    lengths = np.full(len(p), MATCH)
+    lengths = np.full(len(p), match)
     growing = np.arange(len(p))
     while len(growing):
         i, j = p[growing] + lengths[growing], q[growing] + lengths[growing]
@@ -157,7 +165,7 @@ _DOCUMENT = ["doc", "text_key"]
 _SPANS = "doc long, text_key long, start long, end long"
 
 
-def _segment_rows(documents: DataFrame) -> DataFrame:
+def _segment_rows(documents: DataFrame, match: int) -> DataFrame:
     kinds = [pa.int64()] * 6 + [pa.bool_()]
     names = [*_DOCUMENT, "start", "length", "key", "content", "again"]
 
@@ -166,25 +174,25 @@ def _segment_rows(documents: DataFrame) -> DataFrame:
             found: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in kinds]
             for doc, text_key, text in zip(*batch.columns, strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                for at in range(0, len(data) - MATCH + 1, CHUNK):
-                    starts, *rest = segments(data[at : at + CHUNK + MATCH - 1])
+                for at in range(0, len(data) - match + 1, CHUNK):
+                    starts, *rest = segments(data[at : at + CHUNK + match - 1], match)
                     same = [np.full(len(starts), value.as_py()) for value in (doc, text_key)]
                     for column, values in zip(found, [*same, starts + at, *rest], strict=True):
                         column.append(values)
             columns = [pa.array(np.concatenate(c).astype(k.to_pandas_dtype()), k) for c, k in zip(found, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    long_enough = documents.where(F.octet_length("text") >= MATCH)
+    long_enough = documents.where(F.octet_length("text") >= match)
     return long_enough.mapInArrow(
         cut, "doc long, text_key long, start long, length long, key long, content long, again boolean"
     )
 
 
-def _indexed(rows: DataFrame, n_shards: int) -> DataFrame:
+def _indexed(rows: DataFrame, n_shards: int, match: int) -> DataFrame:
     """Long matches among segments, found in shards that each hold all segments of a key."""
 
     def index(shard: pa.Table) -> pa.Table:
-        runs = repeated(shard["bytes"].to_pylist())
+        runs = repeated(shard["bytes"].to_pylist(), match)
         which = pa.array([part for part, _, _ in runs], pa.int64())
         at = shard["start"].take(which).to_numpy()
         return pa.table(
@@ -197,13 +205,13 @@ def _indexed(rows: DataFrame, n_shards: int) -> DataFrame:
     return rows.select(shard, *_DOCUMENT, "start", "bytes").groupBy("shard").applyInArrow(index, _SPANS)
 
 
-def _window_by_window(rows: DataFrame) -> DataFrame:
+def _window_by_window(rows: DataFrame, match: int) -> DataFrame:
     """The same for keys with too many segments for a shard: counts the hashes of their windows."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, doc, text_key, start, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hashes = _string_hashes(_sums(np.frombuffer(data, np.uint8)), MATCH).view(np.int64)
+                hashes = _string_hashes(_sums(np.frombuffer(data, np.uint8)), match).view(np.int64)
                 same = [pa.array(np.full(len(hashes), value)) for value in (key, doc, text_key)]
                 yield pa.RecordBatch.from_arrays(
                     [*same, pa.array(start + np.arange(len(hashes))), pa.array(hashes)],
@@ -215,25 +223,29 @@ def _window_by_window(rows: DataFrame) -> DataFrame:
     )
     found = stored(found, "windows")
     twice = found.groupBy("key", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return found.join(twice, ["key", "hash"]).select(*_DOCUMENT, "start", (F.col("start") + MATCH).alias("end"))
+    return found.join(twice, ["key", "hash"]).select(*_DOCUMENT, "start", (F.col("start") + match).alias("end"))
 
 
-def remove_repeats(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Remove every byte covered by a 400-byte string that also starts anywhere else.
+def remove_repeats(documents: DataFrame, id_column: str, text_column: str, match: int = MATCH) -> DataFrame:
+    """Remove every byte covered by a string of ``match`` bytes that also starts anywhere else.
+
+    ``match`` is from 224 to 400.
 
     Returns per row ``id``, ``n_bytes``, ``removed`` (the maximal removed runs as
     byte positions, end exclusive) and ``kept`` (the other bytes, joined).  A
-    null text is empty, and texts of under 400 bytes stay whole.  Matches never
+    null text is empty, and shorter texts than a match stay whole.  Matches never
     cross documents.  Repeated rows repeat one another, so both lose their long
     passages; null ids are treated as any other.  An empty table gives no rows.
     """
+    if not SHORTEST_MATCH <= match <= MATCH:
+        raise ValueError(f"a match has from {SHORTEST_MATCH} to {MATCH} bytes, not {match}")
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
     ).select(
         "id", F.coalesce("id", F.lit(0)).alias("doc"), F.xxhash64("text", F.col("id").isNull()).alias("text_key"), "text"
     )
-    cut = stored(_segment_rows(texts.select(*_DOCUMENT, "text")), "segments")
+    cut = stored(_segment_rows(texts.select(*_DOCUMENT, "text"), match), "segments")
     variants = stored(
         cut.groupBy("key", "content")
         .agg(
@@ -262,9 +274,9 @@ def remove_repeats(documents: DataFrame, id_column: str, text_column: str) -> Da
     )
     small = F.col("size") <= LARGEST_KEY_BYTES
     total, largest = keys.agg(F.sum(F.when(small, F.col("size"))), F.max("size")).first()
-    spans = whole.unionAll(_indexed(pieces.where(small), (total or 0) // SHARD_BYTES + 1))
+    spans = whole.unionAll(_indexed(pieces.where(small), (total or 0) // SHARD_BYTES + 1, match))
     if largest and largest > LARGEST_KEY_BYTES:
-        spans = spans.unionAll(_window_by_window(pieces.where(~small)))
+        spans = spans.unionAll(_window_by_window(pieces.where(~small), match))
     by_document = spans.distinct().groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (
         texts.join(by_document, _DOCUMENT, "left")
@@ -294,3 +306,54 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append({"id": key, "n_bytes": len(data), "removed": runs, "kept": kept})
             yield pa.RecordBatch.from_pylist(rows, schema=_RESULT)
+
+
+_SHORT_WORD = re.compile(rb"(?<!\S)\S{1,%d}(?!\S)" % (WORD_BYTES - 1))
+
+
+def _passages(data: bytes, runs: list[dict]) -> list[tuple[int, int]]:
+    """Where runs of the padded text lie in ``data``, for those that are long enough to be cut."""
+    padding = np.zeros(len(data) + 1, np.int64)
+    for word in _SHORT_WORD.finditer(data):
+        padding[word.end()] = WORD_BYTES - len(word[0])
+    places = np.arange(len(data) + 1) + np.cumsum(padding)
+    found = []
+    for run in runs:
+        start, end = np.searchsorted(places, [run["start"], run["end"]]).tolist()
+        parted = sum(re.fullmatch(rb"\S\S", data[max(at - 1, 0) : at + 1]) is not None for at in (start, end))
+        if end - start >= PASSAGE or len(data[start:end].split()) - parted > MOST_WORDS:
+            found.append((start, end))
+    return found
+
+
+def cut_repeated_passages(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Texts without their passages of over 50 words, or of 400 bytes, that repeat anywhere.
+
+    Returns ``id`` and ``kept`` (the other bytes) for the texts that have such
+    passages.  Ids must be unique and not null.  Short words are padded while
+    repeats are looked for, so that 51 words are always long enough for a match.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            padded = [
+                _SHORT_WORD.sub(lambda word: word[0].ljust(WORD_BYTES, b"\0"), text.as_buffer().to_pybytes() if text.is_valid else b"")
+                for text in batch.column(1)
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(padded, pa.binary()).cast(pa.string())], names=["id", "text"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, kept = [], []
+            for key, text, runs in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                data = text.encode()
+                if passages := _passages(data, runs):
+                    edges = [0, *(edge for passage in passages for edge in passage), len(data)]
+                    ids.append(key)
+                    kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(kept, pa.binary())], names=["id", "kept"])
+
+    found = remove_repeats(texts.mapInArrow(pad, "id long, text string"), "id", "text", PASSAGE)
+    runs = found.where("size(removed) > 0").select("id", "removed")
+    return texts.join(runs, "id").select("id", "text", "removed").mapInArrow(cut, "id long, kept binary")

@@ -51,3 +51,12 @@ def test_good_rows_stay_as_often_as_they_come(spark):
     assert found and good.select(stages.ROW).distinct().count() == good.count()
     texts = Counter(text for (key, text), n in found.items() if key is not None for _ in range(n))
     assert {text: 2 * n for (key, text), n in found.items() if key is None} == dict(texts)
+
+
+def test_repeated_passages_of_over_fifty_words_are_cut(spark):
+    longer, shorter = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("a", 51), ("b", 50)))
+    texts = [f"{9 * end} {passage} {9 * end}" for end, passage in zip("pqrs", [longer, longer, shorter, shorter], strict=True)]
+    table = spark.createDataFrame([(i, text, "en", "source1", len(text)) for i, text in enumerate(texts)], SCHEMA)
+    found = {row["doc_id"]: row["text"].split() for row in stages.cut_repeats(spark, table, FOLDER).collect()}
+    expected = [text.replace(f" {longer} ", "").split() for text in texts]
+    assert found == dict(enumerate(expected))
