@@ -18,10 +18,14 @@ from orderlake.llm.repeats import remove_repeats
 from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.llm.tokens import vocabulary_path
 from orderlake.llm.top_k import top_k
+from orderlake.llm.toxicity import MAX_FITTED as MOST_TAUGHT
+from orderlake.llm.toxicity import fit_toxicity, toxicity_scores
 from orderlake.llm.vector_duplicates import near_duplicate_vectors
 
 #: Documents with a lower quality score are rejected.
 LEAST_QUALITY = 0.3
+#: Documents with this toxicity score or a higher one count as toxic.
+LEAST_TOXICITY = 0.3
 #: The id that ends a document in packed sequences, and in token files.
 PACKED_END, STORED_END = 2, 1
 #: Shares of languages within a domain, where they aren't equal.
@@ -121,16 +125,21 @@ def languages_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "page_id")
 
 
-def held_out() -> Column:
-    """Whether a document's label is kept from the classifier: one in five is."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(parts: int = 5, part: int = 0) -> Column:
+    """Whether a document's label is kept from a classifier: one in ``parts`` is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def _labelled(documents: DataFrame, labels: DataFrame, label: str, held: Column, most: int) -> DataFrame:
+    """Texts with a label that isn't held out, for a sample of ``most`` documents at most."""
+    drawn = labels.where(~held & F.col(label).isNotNull()).select("doc_id", label)
+    drawn = drawn.orderBy(F.xxhash64("doc_id"), label).limit(most)
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
 def scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with a quality score, by a classifier fitted on a sample of their labels."""
-    drawn = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "quality").limit(MAX_FITTED)
-    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    labelled = _labelled(documents, labels, "quality", held_out(), MAX_FITTED)
     return quality_scores(documents, "text", fit_classifier(labelled, "text", "quality"))
 
 
@@ -140,3 +149,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and whether it counts as toxic."""
+    documents, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    held = held_out(4, 2)
+    model = fit_toxicity(_labelled(documents, labels, "toxic", held, MOST_TAUGHT), "text", "toxic", MOST_TAUGHT)
+    return toxicity_scores(documents, "text", model).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted")
+    )

@@ -15,6 +15,7 @@ from orderlake.llm.repeats import remove_repeats
 from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.llm.tokens import vocabulary_path
 from orderlake.llm.top_k import top_k
+from orderlake.llm.toxicity import fit_toxicity, toxicity_scores
 from orderlake.llm.vector_duplicates import near_duplicate_vectors
 
 
@@ -31,6 +32,7 @@ OPERATORS = {
     "token files": lambda t: read_token_files(write_token_files(t, "key", "text", vocabulary_path(), 1)),
     "archives": lambda t: read_archives(write_archives(t, "key", "kept", "text")),
     "quality": lambda t: quality_scores(t, "text", fit_classifier(t, "text", "score")),
+    "toxicity": lambda t: toxicity_scores(t, "text", fit_toxicity(t, "text", "score")),
     "languages": lambda t: page_languages(t, "key", "kept", "text", language_profiles(t, "text", "label")),
     "vector duplicates": lambda t: near_duplicate_vectors(t, "key", "vector", "label"),
     "top k": lambda t: top_k(t, t, "key", "vector"),
