@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -47,15 +48,22 @@ _SPACED = re.compile(r"(?<!\S)\w(?:\s\w(?!\w)){2,}")
 _SIGNS = re.compile(r"[\W_]+")
 
 
-def _dense_subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def _places(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the subsequences of a word of this length lie, and their weights."""
+    places = np.array(list(combinations(range(length), SUBSEQUENCE))).reshape(-1, SUBSEQUENCE)
+    return places, (DECAY ** (places[:, -1] - places[:, 0] + 1)).astype(np.float32)
+
+
+def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """All subsequences of words of one length as rows of numbers, and the weight of each column."""
     length = len(words[0])
     letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), length)
-    places = np.array(list(combinations(range(length), SUBSEQUENCE))).reshape(-1, SUBSEQUENCE)
+    places, weights = _places(length)
     numbers = np.zeros((len(words), len(places)), np.int64)
     for place in places.T:
         numbers = numbers << 21 | letters[:, place]  # a code point has 21 bits
-    return numbers, (DECAY ** (places[:, -1] - places[:, 0] + 1)).astype(np.float32)
+    return numbers, weights
 
 
 class Landmarks:
@@ -65,7 +73,7 @@ class Landmarks:
         self.words = list(words)
         parts = []
         for column, word in enumerate(self.words):
-            numbers, weights = _dense_subsequences([word])
+            numbers, weights = _subsequences([word])
             parts.append((numbers[0], np.full(len(weights), column), weights))
         numbers, columns, weights = map(np.concatenate, zip(*parts, strict=True)) if parts else (np.zeros(0, int),) * 3
         self.numbers, rows = np.unique(numbers, return_inverse=True)
@@ -87,7 +95,7 @@ class Landmarks:
             step = max(200_000 // math.comb(length, SUBSEQUENCE), 1)
             for start in range(0, len(places), step):
                 chosen = places[start : start + step]
-                numbers, weights = _dense_subsequences([words[place] for place in chosen])
+                numbers, weights = _subsequences([words[place] for place in chosen])
                 rows = np.minimum(np.searchsorted(self.numbers, numbers), len(self.numbers) - 1)
                 owner, column = np.nonzero(self.numbers[rows] == numbers)
                 if len(owner):
@@ -155,23 +163,35 @@ class ToxicityModel:
             worst = np.maximum.reduceat(self.landmarks.likeness(pieces) @ self.weights, owners)
             self.known.update(zip(words, worst.tolist(), strict=True))
 
-    def worst_sentence(self, text: str | None) -> float:
-        """The greatest sum of word weights in a sentence, 0 without words."""
-        worst = []
-        for part in _slices(text or ""):
-            words = split_words(part)
-            if not words:
-                continue
-            new = set(words).difference(self.known)
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, set(words)
-            self.learn(list(new))
-            weights = np.fromiter(map(self.known.__getitem__, words), float, len(words))
-            worst.append(np.add.reduceat(weights, sentence_starts(words)).max())
-        return max(worst, default=0.0)
-
-    def score(self, text: str | None) -> float:
-        return 1 / (1 + math.exp(-max(min(self.slope * self.worst_sentence(text) + self.base, 30), -30)))
+    def worst_sentences(self, texts: Iterable[str | None]) -> np.ndarray:
+        """For each text the greatest sum of word weights in a sentence, 0 without words."""
+        worst: list[float] = []
+        waiting, size = [], 0
+        for text in texts:
+            worst.append(-math.inf)
+            for part in _slices(text or ""):
+                waiting.append((len(worst) - 1, split_words(part)))
+                size += len(part)
+                if size >= SLICE:
+                    self._judge(waiting, worst)
+                    waiting, size = [], 0
+        self._judge(waiting, worst)
+        return np.array([0.0 if value == -math.inf else value for value in worst])
+
+    def _judge(self, parts: list[tuple[int, list[str]]], worst: list[float]) -> None:
+        """Raise the worst sentences of texts by those in some of their parts."""
+        words = set().union(*[words for _, words in parts])
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, words
+        self.learn(list(new))
+        for place, words in parts:
+            if words:
+                weights = np.fromiter(map(self.known.__getitem__, words), float, len(words))
+                worst[place] = max(worst[place], np.add.reduceat(weights, sentence_starts(words)).max())
+
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_sentences(texts) + self.base, -30, 30)))
 
 
 def _separate(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -319,7 +339,7 @@ def toxicity_scores(documents: DataFrame, text_column: str, model: ToxicityModel
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(text.as_py()) for text in batch.column(at)]
+            scores = model.scores(text.as_py() for text in batch.column(at))
             yield batch.set_column(batch.num_columns - 1, "score", pa.array(scores, pa.float64()))
 
     return kept.mapInArrow(score, kept.schema)

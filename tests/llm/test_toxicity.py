@@ -65,7 +65,7 @@ def test_hidden_insults_are_found(spark):
 def test_labels_of_one_kind_or_none(spark):
     for rows, expected in (([], (0.5, 0.5)), ([(1, "bad words here")] * 3, (0.5, 1)), ([(0, "good words here")] * 3, (0, 0.5))):
         model = fit_toxicity(spark.createDataFrame(rows, "toxic int, text string"), "text", "toxic")
-        assert expected[0] <= model.score("bad words") <= expected[1] and expected[0] <= model.score(None) <= expected[1]
+        assert all(expected[0] <= score <= expected[1] for score in model.scores(["bad words", None]))
 
 
 def test_scores_find_held_out_labels(spark):
