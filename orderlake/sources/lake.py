@@ -2,13 +2,15 @@
 
 Bronze tables only grow: batch loads and streams append Parquet files, each to
 folders of their own.  Silver and gold tables are replaced whole, silver products
-by an upsert, and every replacement is a new version in a folder of its own.  Paths may be any Hadoop-compatible URI, so the
-same code runs against a local folder in tests and shared object storage on a
-cluster.
+by an upsert, and every replacement is a new version in a folder of its own.  A
+version may also hold only the partitions that changed, and a list of where the
+others lie.  Paths may be any Hadoop-compatible URI, so the same code runs against a
+local folder in tests and shared object storage on a cluster.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -44,9 +46,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 #: Below a table's folder: complete copies of a replaced table, and what streams landed.
 VERSIONS, STREAMS = "_versions", "_streams"
+#: The setting that lets Spark mark a complete folder; without the mark a table would look missing.
+COMPLETE_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+#: Names of versions, the ending of those that hold single partitions, and their list of all partitions.
+VERSION, PARTIAL, PARTITIONS = "version=", "-partial", "_partitions.json"
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def children(spark: SparkSession, path: str) -> list[str]:
     """Names in the folder ``path``, none where it is missing."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -57,17 +63,51 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The latest complete version of a replaced table; a write that failed left none."""
-    for version in reversed(_children(spark, f"{path}/{VERSIONS}")):
-        if "_SUCCESS" in _children(spark, f"{path}/{VERSIONS}/{version}"):
+    for version in reversed(children(spark, f"{path}/{VERSIONS}")):
+        complete = PARTITIONS if version.endswith(PARTIAL) else "_SUCCESS"
+        if complete in children(spark, f"{path}/{VERSIONS}/{version}"):
             return f"{path}/{VERSIONS}/{version}"
     return None
 
 
+def _next_version(spark: SparkSession, path: str) -> str:
+    versions = children(spark, f"{path}/{VERSIONS}")
+    number = int(versions[-1].removeprefix(VERSION).removesuffix(PARTIAL)) + 1 if versions else 1
+    return f"{path}/{VERSIONS}/{VERSION}{number:09d}"
+
+
+def _partitions(spark: SparkSession, version: str) -> dict:
+    """Of a version: the folder of each partition by its name, and the table's schema if it is kept there."""
+    if version.endswith(PARTIAL):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{PARTITIONS}")
+        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+    name = version.rpartition("/")[2]
+    return {"schema": None, "folders": {part: name for part in children(spark, version) if "=" in part}}
+
+
+def _write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """A small file that is either complete or missing."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    system = Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    unfinished = Path(f"{path}.{uuid.uuid4().hex}")
+    stream = system.create(unfinished)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not system.rename(unfinished, Path(path)):
+        raise OSError(f"cannot write {path}")
+
+
 def _appended(spark: SparkSession, path: str) -> list[str]:
     """The folders that hold an appended table: batch loads, then each stream's files."""
-    batches = [path] if any(name[0] not in "_." for name in _children(spark, path)) else []
-    streams = [f"{path}/{STREAMS}/{name}" for name in _children(spark, f"{path}/{STREAMS}")]
-    return batches + [folder for folder in streams if "_spark_metadata" in _children(spark, folder)]
+    batches = [path] if any(name[0] not in "_." for name in children(spark, path)) else []
+    streams = [f"{path}/{STREAMS}/{name}" for name in children(spark, f"{path}/{STREAMS}")]
+    return batches + [folder for folder in streams if "_spark_metadata" in children(spark, folder)]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -75,6 +115,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return current_version(spark, path) is not None or bool(_appended(spark, path))
 
 
+def _names(spark: SparkSession, schema: StructType | str) -> list[str]:
+    return (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).names
+
+
 def read_table(
     spark: SparkSession, path: str, merge_schema: bool = False, schema: StructType | str | None = None
 ) -> DataFrame:
@@ -82,6 +126,16 @@ def read_table(
     so rows written before a column was added read it as NULL; a ``schema``
     names the columns to read without opening the files first."""
     version = current_version(spark, path)
+    if version and version.endswith(PARTIAL):
+        found = _partitions(spark, version)
+        kept = StructType.fromJson(found["schema"])
+        folders = [f"{path}/{VERSIONS}/{folder}/{part}" for part, folder in sorted(found["folders"].items())]
+        if not folders:
+            return spark.createDataFrame([], schema if schema is not None else kept)
+        # Spark finds the version's own name in the path too, as one more partition column.
+        reader = spark.read.schema(kept).option("basePath", f"{path}/{VERSIONS}")
+        rows = reader.parquet(*folders).select(*kept.names)
+        return rows if schema is None else rows.select(*_names(spark, schema))
     parts = []
     for folder in [version] if version else _appended(spark, path) or [path]:
         reader = spark.read.option("mergeSchema", merge_schema)
@@ -102,12 +156,35 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -
     (few files per directory), and adaptive execution splits a value that is
     too large for one task instead of funnelling it through one writer.
     """
-    versions = _children(df.sparkSession, f"{path}/{VERSIONS}")
-    number = int(versions[-1]) + 1 if versions else 1
-    writer = (df.hint("rebalance", partition_by) if partition_by else df).write
+    version = _next_version(df.sparkSession, path)
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.option(COMPLETE_MARK, True)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{path}/{VERSIONS}/{number:09d}")
+    writer.parquet(version)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, replaced: DataFrame) -> None:
+    """Replace single partitions of the table at ``path``: those whose values ``replaced`` lists.
+
+    ``rows`` are all rows that these partitions hold from now on, and may read the
+    table; a partition without any is gone.  Other partitions keep their files.  The
+    change takes effect at once, when the new list of partitions is complete, so a stop
+    at any point leaves the table either as it was or as it shall be.
+    """
+    spark = rows.sparkSession
+    current = current_version(spark, path)
+    kept = read_table(spark, path)
+    folders = dict(_partitions(spark, current)["folders"])
+    version = _next_version(spark, path) + PARTIAL
+    rows.select(*kept.columns).hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(version)
+    # As many values as partitions: their names are made by Spark's own writer, nulls and odd characters included.
+    gone = f"{version}/_replaced"
+    replaced.select(partition_by).distinct().withColumn("kept", F.lit(1)).coalesce(1).write.partitionBy(partition_by).parquet(gone)
+    for part in children(spark, gone):
+        folders.pop(part, None)
+    folders |= {part: version.rpartition("/")[2] for part in children(spark, version) if "=" in part}
+    listed = {"schema": kept.schema.jsonValue(), "folders": folders}
+    _write_whole(spark, f"{version}/{PARTITIONS}", json.dumps(listed))
 
 
 def check_append_schema(existing: DataFrame, batch: DataFrame) -> None:

@@ -1,16 +1,16 @@
 """Streaming jobs: land, merge and aggregate raw files as they arrive.
 
-Landing is exactly-once.  Each table that a ``foreachBatch`` step replaces gives
-the same rows when the batch is applied again after a stop.  Two cases are not
-covered: a stop between the two tables of an aggregate stream can leave the
-second one stale, and one during a rewrite of single months can leave those
-months incomplete until the batch is replayed.
+Landing is exactly-once.  A ``foreachBatch`` step replaces its tables, or single
+months of them, at once, so a stop at any point leaves each as it was or as it
+shall be, and the batch can be applied again.  Aggregates are kept by what each
+batch changes, under the number of the batch, so a repeated batch counts once.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,35 +21,20 @@ from orderlake.operators import silver as S
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.views import is_late
 from orderlake.plans.jobs import LOADED_AT, SOURCE_FILE
-from orderlake.sources.lake import STREAMS, current_version, overwrite_table, read_table, scratch_root, table_exists, upsert
+from orderlake.sources.lake import (
+    STREAMS,
+    children,
+    overwrite_table,
+    read_table,
+    replace_partitions,
+    scratch_root,
+    table_exists,
+    upsert_table,
+)
 from orderlake.sources.schemas import RAW_SCHEMAS
 from orderlake.streaming.files import FILE_PATH, FILE_TIME, file_stream, run_batches
 
 
-def _replace(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    partition_by: str | None = None,
-    dynamic: bool = False,
-    staged: bool = False,
-) -> None:
-    """Replace the table at ``path`` (or, with ``dynamic``, just the partitions
-    ``df`` holds) from a checkpointed copy of ``df``; ``staged`` says ``df`` is
-    already such a copy."""
-    scratch_root(spark)
-    copy = df if staged else df.checkpoint(eager=True)
-    if dynamic:
-        (
-            copy.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(current_version(spark, path))
-        )
-    else:
-        overwrite_table(copy, path, partition_by)
-
-
 # --- bronze -----------------------------------------------------------------------
 
 
@@ -91,52 +76,60 @@ def land_stream(
 # --- keyed merges ---------------------------------------------------------------------
 
 
-def merge_keep_first(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_by: str | None = None,
-) -> None:
-    """Merge a cleaned batch into a one-row-per-key table.
+@dataclass
+class Merge:
+    """A cleaned batch about to be merged into a table with one row per key.
 
-    For keys the batch names, the survivor is chosen among the stored row and
-    the batch rows by the same first-by-columns rule as the batch cleaners,
-    so the final table does not depend on how files were split into batches,
-    their arrival order, or replays.  Other keys are left as they are.
+    For keys the batch names, the survivor is chosen among the stored row and the
+    batch rows by the same first-by-columns rule as the batch cleaners, so the final
+    table does not depend on how files were split into batches, their arrival order,
+    or replays.  Other keys are left as they are.
 
-    With ``partition_by`` the table is laid out by that column (derived by
-    the caller, e.g. a month) and only the partitions a batch touches -- where
-    its keys' old or new rows live -- are rewritten; the rest of the table is
-    read for the key column only and never rewritten.
+    The table is laid out by ``month``, a column of the batch, and only the months
+    that hold a key's old or new row are read whole and written again.  Of other
+    months just the keys are read, or nothing where a key never ``moves`` to another
+    month.
     """
-    keys = list(keys)
-    if not table_exists(spark, path):
-        _replace(spark, keep_first(batch, keys), path, partition_by)
-        return
-    stored = read_table(spark, path)
-    batch = batch.select(*stored.columns)
-    touched = batch.select(*keys).distinct()
-    if partition_by is None:
-        untouched = stored.join(touched, keys, "left_anti")
-        contested = stored.join(touched, keys, "left_semi").unionByName(batch)
-        _replace(spark, untouched.unionByName(keep_first(contested, keys)), path)
-        return
-    scratch_root(spark)
-    contested = stored.join(touched, keys, "left_semi").unionByName(batch)
-    survivors = keep_first(contested, keys).checkpoint(eager=True)
-    old_parts = stored.join(touched, keys, "left_semi").select(partition_by)
-    parts = old_parts.unionByName(survivors.select(partition_by)).distinct().checkpoint(eager=True)
-    in_parts = stored.join(parts, stored[partition_by].eqNullSafe(parts[partition_by]), "left_semi")
-    rewritten = in_parts.join(touched, keys, "left_anti").unionByName(survivors).checkpoint(eager=True)
-    # A partition left with no rows would not be replaced by a dynamic
-    # overwrite and would keep its stale rows; that (rare) batch rewrites all.
-    remaining = rewritten.select(partition_by).distinct()
-    emptied = parts.join(remaining, parts[partition_by].eqNullSafe(remaining[partition_by]), "left_anti")
-    if emptied.limit(1).count():
-        _replace(spark, stored.join(touched, keys, "left_anti").unionByName(survivors), path, partition_by)
-    else:
-        _replace(spark, rewritten, path, partition_by, dynamic=True, staged=True)
+
+    spark: SparkSession
+    batch: DataFrame
+    path: str
+    keys: Sequence[str]
+    month: str
+    moves: bool = True
+
+    def __post_init__(self) -> None:
+        scratch_root(self.spark)
+        self.batch = self.batch.checkpoint(eager=True)
+        self.stored = read_table(self.spark, self.path) if table_exists(self.spark, self.path) else None
+        months = self.batch.select(self.month)
+        if self.stored is not None and self.moves:
+            months = months.unionByName(self._named(self.stored.select(*self.keys, self.month)).select(self.month))
+        self.months = months.distinct().checkpoint(eager=True)  # as many rows as months
+
+    def _named(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(self.batch.select(*self.keys).distinct(), list(self.keys), how)
+
+    def _touched(self) -> DataFrame:
+        """The stored rows of the months that this batch changes."""
+        values = [row[0] for row in self.months.collect()]
+        known = F.col(self.month).isin([value for value in values if value is not None])
+        return self.stored.where(known | F.col(self.month).isNull() if None in values else known)
+
+    def before(self) -> DataFrame:
+        """The stored rows of the keys that the batch names."""
+        return self.batch.limit(0) if self.stored is None else self._named(self._touched()).select(*self.batch.columns)
+
+    def after(self) -> DataFrame:
+        """The rows that these keys have from now on."""
+        return keep_first(self.before().unionByName(self.batch), list(self.keys))
+
+    def write(self) -> None:
+        if self.stored is None:
+            overwrite_table(self.after(), self.path, self.month)
+        else:
+            rows = self._named(self._touched(), "left_anti").select(*self.batch.columns).unionByName(self.after())
+            replace_partitions(rows, self.path, self.month, self.months)
 
 
 ORDER_MONTH = "purchase_month"
@@ -160,7 +153,8 @@ def merge_orders_stream(spark: SparkSession, folder: str, table_path: str, check
     any late row), not the whole table.  Read it with :func:`read_orders_table`.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        merge_keep_first(spark, with_order_month(S.clean_orders(batch.drop(FILE_PATH, FILE_TIME))), table_path, ["order_id"], ORDER_MONTH)
+        cleaned = with_order_month(S.clean_orders(batch.drop(FILE_PATH, FILE_TIME)))
+        Merge(spark, cleaned, table_path, ["order_id"], ORDER_MONTH).write()
 
     stream = file_stream(spark, folder, RAW_SCHEMAS["raw_orders"], "parquet", max_files_per_trigger)
     run_batches(stream, step, checkpoint)
@@ -192,10 +186,7 @@ def upsert_products_stream(
         )
         order = ["_newest_first"] + [c for c in S.PRODUCT_COLUMNS if c != "product_id"]
         latest = keep_first(typed, ["product_id"], order_by=order).select(*S.PRODUCT_COLUMNS)
-        if not table_exists(spark, table_path):
-            _replace(spark, latest, table_path)
-        else:
-            _replace(spark, upsert(read_table(spark, table_path), latest, ["product_id"]), table_path)
+        upsert_table(spark, latest, table_path, ["product_id"])
 
     stream = file_stream(spark, folder, RAW_SCHEMAS["raw_products"], "parquet", max_files_per_trigger)
     run_batches(stream, step, checkpoint)
@@ -204,29 +195,32 @@ def upsert_products_stream(
 # --- aggregates kept current -------------------------------------------------------------
 
 
-def match_groups(df: DataFrame, groups: DataFrame, group_cols: Sequence[str], how: str) -> DataFrame:
-    """Semi or anti join of ``df`` to ``groups`` on ``group_cols``, NULL matching NULL."""
-    renamed = groups.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols])
-    cond = None
-    for c in group_cols:
-        term = df[c].eqNullSafe(renamed[f"_g_{c}"])
-        cond = term if cond is None else cond & term
-    return df.join(renamed, cond, how)
+def read_counts(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
+    """The counts after the latest batch, or the latest one before a given batch; None without any."""
+    for batch in reversed(children(spark, path)):
+        if (before_batch is None or int(batch) < before_batch) and table_exists(spark, f"{path}/{batch}"):
+            return read_table(spark, f"{path}/{batch}")
+    return None
 
 
-def refresh_groups(spark: SparkSession, groups_path: str, recomputed: DataFrame, touched: DataFrame, group_cols: Sequence[str]) -> None:
-    """Replace the touched groups of an aggregate table with their recomputed rows.
+def keep_counts(merge: Merge, count: Callable[[DataFrame], DataFrame], groups: Sequence[str], path: str, batch_id: int) -> None:
+    """Merge a batch and bring counts per group up to date with what it changes.
 
-    Groups are matched NULL-safely; a touched group that no longer has rows
-    disappears.  Re-running with the same input gives the same table.
+    The counts after a batch are those before it, less what ``count`` finds in the old
+    rows of the batch's keys, plus what it finds in their new rows.  They are stored
+    under the batch's number before the merge.  So if the job stops in between, the
+    batch comes again, finds its counts complete and only merges.
     """
-    group_cols = list(group_cols)
-    if not table_exists(spark, groups_path):
-        _replace(spark, recomputed, groups_path)
-        return
-    stored = read_table(spark, groups_path)
-    kept = match_groups(stored, touched, group_cols, "left_anti")
-    _replace(spark, kept.unionByName(recomputed.select(*stored.columns)), groups_path)
+    own = f"{path}/{batch_id:012d}"
+    if not table_exists(merge.spark, own):
+        new, old = count(merge.after()), count(merge.before())
+        counted = [name for name in new.columns if name not in groups]
+        changes = new.unionByName(old.select(*groups, *[(-F.col(name)).alias(name) for name in counted]))
+        earlier = read_counts(merge.spark, path, batch_id)
+        rows = changes if earlier is None else changes.unionByName(earlier)
+        sums = rows.groupBy(*groups).agg(*[F.sum(name).alias(name) for name in counted])
+        overwrite_table(sums.where(F.greatest(*counted) > 0 if len(counted) > 1 else F.col(counted[0]) > 0), own)
+    merge.write()
 
 
 def daily_orders_stream(
@@ -239,33 +233,21 @@ def daily_orders_stream(
 ) -> None:
     """Orders and delivered orders per purchase day, kept current as files arrive.
 
-    Orders are merged into a one-row-per-order table first, so an order that
-    arrives again, or late after newer days, counts once with its surviving
-    row.  The days touched by a batch (by the order's old or new version) are
-    then recounted from that table.
+    Orders are merged into a one-row-per-order table, so an order that arrives again,
+    or late after newer days, counts once with its surviving row.  Read the counts
+    with :func:`read_counts`.
     """
     def day_counts(orders: DataFrame) -> DataFrame:
         return (
             orders.where(F.col("purchased_at").isNotNull())
             .groupBy(F.to_date("purchased_at").alias("purchase_date"))
-            .agg(
-                F.count_distinct("order_id").alias("orders"),
-                F.count_distinct(F.when(F.col("order_status") == "DELIVERED", F.col("order_id"))).alias("delivered"),
-            )
+            .agg(F.count("order_id").alias("orders"), F.count_if(F.col("order_status") == "DELIVERED").alias("delivered"))
         )
 
     def step(batch: DataFrame, batch_id: int) -> None:
         cleaned = with_order_month(S.clean_orders(batch.drop(FILE_PATH, FILE_TIME)))
-        keys = cleaned.select("order_id").distinct()
-        touched_days = cleaned.select(F.to_date("purchased_at").alias("purchase_date"))
-        if table_exists(spark, orders_path):
-            before = read_table(spark, orders_path).join(keys, "order_id", "left_semi")
-            touched_days = touched_days.unionByName(before.select(F.to_date("purchased_at").alias("purchase_date")))
-        touched_days = touched_days.where(F.col("purchase_date").isNotNull()).distinct().checkpoint(eager=True)
-        merge_keep_first(spark, cleaned, orders_path, ["order_id"], ORDER_MONTH)
-        stored = read_orders_table(spark, orders_path)
-        recomputed = day_counts(stored.join(touched_days, F.to_date(stored["purchased_at"]) == touched_days["purchase_date"], "left_semi"))
-        refresh_groups(spark, daily_path, recomputed, touched_days, ["purchase_date"])
+        merge = Merge(spark, cleaned, orders_path, ["order_id"], ORDER_MONTH)
+        keep_counts(merge, day_counts, ["purchase_date"], daily_path, batch_id)
 
     stream = file_stream(spark, folder, RAW_SCHEMAS["raw_orders"], "parquet", max_files_per_trigger)
     run_batches(stream, step, checkpoint)
@@ -293,11 +275,13 @@ def late_deliveries_stream(
     """Seller and category late-delivery counts, kept current as item files arrive.
 
     Items are cleaned and merged into a one-row-per-item table laid out by
-    their order's purchase month (a repeated item counts once; a batch
-    rewrites only the months it touches).  Each stored item carries what the rate needs -- its
-    order's delivery and estimate, its seller and its category -- resolved as
-    the fact does (unknown seller or product: the item drops out).  The
-    groups a batch touches are then recounted from the stored items.
+    their order's purchase month, so a repeated item counts once, and a batch reads
+    and writes only the months it touches.  What the rate needs -- the order's delivery
+    and estimate, the seller and the category -- is looked up as the fact does (unknown
+    seller or product: the item drops out).  Read the counts with :func:`read_counts`.
+
+    The counts hold for the orders, sellers and products of the first run; where these
+    change, start again with new paths.
     """
     # The lookups are fixed while the stream runs: materialise them once in
     # the shared checkpoint folder instead of re-deriving them every batch.
@@ -317,16 +301,9 @@ def late_deliveries_stream(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         cleaned = with_month(S.clean_order_items(batch.drop(FILE_PATH, FILE_TIME)))
-        keys = cleaned.select("order_id", "order_item_id").distinct()
-        touched = enrich(cleaned).select("seller_id", "english_category")
-        if table_exists(spark, items_path):
-            before = read_table(spark, items_path).join(keys, ["order_id", "order_item_id"], "left_semi")
-            touched = touched.unionByName(enrich(before).select("seller_id", "english_category"))
-        touched = touched.distinct().checkpoint(eager=True)
-        merge_keep_first(spark, cleaned, items_path, ["order_id", "order_item_id"], ORDER_MONTH)
-        stored = enrich(read_table(spark, items_path))
-        recomputed = late_delivery_groups(match_groups(stored, touched, ["seller_id", "english_category"], "left_semi"))
-        refresh_groups(spark, groups_path, recomputed, touched, ["seller_id", "english_category"])
+        merge = Merge(spark, cleaned, items_path, ["order_id", "order_item_id"], ORDER_MONTH, moves=False)
+        groups = ["seller_id", "english_category"]
+        keep_counts(merge, lambda items: late_delivery_groups(enrich(items)), groups, groups_path, batch_id)
 
     stream = file_stream(spark, folder, RAW_SCHEMAS["raw_order_items"], "parquet", max_files_per_trigger)
     run_batches(stream, step, checkpoint)

@@ -1,9 +1,13 @@
-"""Keyed merges behind the streaming jobs: order-free survivors, partition-local rewrites."""
+"""Streaming jobs: order-free survivors, rewrites of single months, and stops between any two steps."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from orderlake.sources import lake
+from orderlake.sources.schemas import RAW_SCHEMAS
 from orderlake.streaming import jobs as SJ
 
 SCHEMA = "order_id string, customer_id string, order_status string, purchased_at timestamp_ntz"
@@ -11,7 +15,7 @@ SCHEMA = "order_id string, customer_id string, order_status string, purchased_at
 
 def _merge(spark, path, rows):
     batch = SJ.with_order_month(spark.createDataFrame(rows, SCHEMA))
-    SJ.merge_keep_first(spark, batch, path, ["order_id"], SJ.ORDER_MONTH)
+    SJ.Merge(spark, batch, path, ["order_id"], SJ.ORDER_MONTH).write()
 
 
 def test_month_partitioned_merge_handles_moves_and_nulls(spark, workdir):
@@ -35,3 +39,58 @@ def test_merge_replay_changes_nothing(spark, workdir):
     once = sorted(tuple(r) for r in SJ.read_orders_table(spark, path).collect())
     _merge(spark, path, rows)
     assert sorted(tuple(r) for r in SJ.read_orders_table(spark, path).collect()) == once == [("a", "c", "A", dt.datetime(2017, 1, 6))]
+
+
+def raw_orders(*orders):
+    """Raw order rows, made up: id, status and purchase day."""
+    return [(key, f"c-{key}", status, f"{day} 10:00:00", None, None, None, None) for key, status, day in orders]
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.mark.parametrize("stop", ["never", "before the merge", "within the swap", "after the merge"])
+def test_a_stopped_batch_is_applied_once(spark, workdir, monkeypatch, stop):
+    """Whatever a stop leaves behind, the repeated batch ends with the same orders and counts."""
+
+    def deliver(name, orders):
+        spark.createDataFrame(orders, RAW_SCHEMAS["raw_orders"]).coalesce(1).write.parquet(f"{workdir}/in/{name}")
+
+    def run():
+        SJ.daily_orders_stream(
+            spark, f"{workdir}/in/*/*.parquet", f"{workdir}/orders", f"{workdir}/daily", f"{workdir}/progress"
+        )
+
+    deliver("1", raw_orders(("a", "shipped", "2018-01-05"), ("b", "delivered", "2018-01-05"), ("c", "created", "2018-02-01")))
+    run()
+    deliver("2", raw_orders(("a", "delivered", "2018-01-06"), ("d", "delivered", "2018-01-06"), ("d", "delivered", "2018-01-06")))
+    merge, whole = SJ.Merge.write, lake._write_whole
+
+    def stopped(original, after):
+        def write(*arguments):
+            if after:
+                original(*arguments)
+            raise OSError("stopped")
+
+        return write
+
+    with monkeypatch.context() as patched:
+        if stop == "within the swap":
+            patched.setattr(lake, "_write_whole", stopped(whole, False))
+        elif stop != "never":
+            patched.setattr(SJ.Merge, "write", stopped(merge, stop == "after the merge"))
+        if stop == "never":
+            run()
+        else:
+            with pytest.raises(Exception, match="stopped"):
+                run()
+    run()
+    stored = SJ.read_orders_table(spark, f"{workdir}/orders").select("order_id", "order_status")
+    assert rows(stored) == [("a", "DELIVERED"), ("b", "DELIVERED"), ("c", "CREATED"), ("d", "DELIVERED")]
+    counts = SJ.read_counts(spark, f"{workdir}/daily")
+    assert rows(counts) == [
+        (dt.date(2018, 1, 5), 1, 1),
+        (dt.date(2018, 1, 6), 2, 2),
+        (dt.date(2018, 2, 1), 1, 0),
+    ]
