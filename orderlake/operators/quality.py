@@ -156,6 +156,16 @@ def run_checks(
     return report.orderBy(position).select("check", "observed", "threshold", "passed")
 
 
+#: Checks that judge single rows, by the rows that fail them; a NULL fails none.
+ROW_RULES = {"negative_price": "item_price < 0", "positive_total": "total_item_value <= 0"}
+
+
+def with_failed_checks(fact: DataFrame) -> DataFrame:
+    """The fact with ``failed_checks``: the names, in order, of the row-level checks that a row breaks."""
+    names = [F.when(F.expr(rule), F.lit(name)) for name, rule in sorted(ROW_RULES.items())]
+    return fact.withColumn("failed_checks", F.array_compact(F.array(*names)))
+
+
 def failed_checks(rows: Sequence[Row]) -> list[str]:
     return [r["check"] for r in rows if not r["passed"]]
 

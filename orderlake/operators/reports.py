@@ -281,3 +281,35 @@ def geolocation_coverage(customers: DataFrame, sellers: DataFrame, geolocation:
     )
     unmatched = parties.join(zips, parties["zip_prefix"] == zips["_zip"], "left_anti")
     return unmatched.groupBy("party", "state").agg(F.count(F.lit(1)).alias("parties"))
+
+
+EARTH_RADIUS_KM = 6371
+
+
+def great_circle_km(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> str:
+    """SQL for the distance in km between two points in degrees, by the haversine formula; 0 for equal points."""
+    across = f"pow(sin(radians({to_lat} - {from_lat}) / 2), 2)"
+    along = f"cos(radians({from_lat})) * cos(radians({to_lat})) * pow(sin(radians({to_lon} - {from_lon}) / 2), 2)"
+    return f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least({across} + {along}, 1)))"
+
+
+def delivery_by_distance(sales: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame, step_km: int = 100) -> DataFrame:
+    """Mean freight and delivery days of items by how far the seller is from the customer.
+
+    Only items whose two parties both have coordinates count.
+    """
+    located = "latitude IS NOT NULL AND longitude IS NOT NULL"
+    sellers = dim_seller.where(located).selectExpr("seller_id", "latitude AS s_lat", "longitude AS s_lon")
+    customers = dim_customer.where(located).selectExpr("customer_id", "latitude AS c_lat", "longitude AS c_lon")
+    days = "datediff(to_date(delivered_at), to_date(purchased_at))"  # NULL if either time is missing
+    items = sales.join(sellers, "seller_id").join(customers, "customer_id").selectExpr(
+        f"CAST(floor({great_circle_km('s_lat', 's_lon', 'c_lat', 'c_lon')} / {step_km}) * {step_km} AS INT) AS distance_from_km",
+        "freight_cost",
+        f"{days} AS days",
+    )
+    return items.groupBy("distance_from_km").agg(
+        F.count("*").alias("items"),
+        F.avg("freight_cost").cast("double").alias("avg_freight"),
+        F.count("days").alias("delivered_items"),
+        F.avg("days").alias("avg_delivery_days"),
+    )

@@ -24,7 +24,7 @@ from orderlake.operators import gold as G
 from orderlake.operators import quality as Q
 from orderlake.operators import silver as S
 from orderlake.operators.views import publish_views, register_tables
-from orderlake.plans.layers import SilverTables, StoredSilver, build_gold
+from orderlake.plans.layers import GoldTables, SilverTables, StoredGold, StoredSilver, build_gold
 from orderlake.sources.files import read_csv
 from orderlake.sources.lake import append_table, overwrite_table, read_table, upsert_table
 from orderlake.sources.schemas import DATASETS, RAW_SCHEMAS
@@ -262,16 +262,17 @@ def gold_job(spark: SparkSession, lake: Lake) -> DataFrame:
     gold table: ``table_name`` and ``row_count``.
     """
     gold = build_gold(read_silver(spark, lake))
-    # The fact resolves its keys against the same dimension plans that are
-    # written alongside it (small next to the fact), so all five tables are
-    # written concurrently; each dimension write fails on a repeated key.
+    # The item fact reads the sales fact and the dimensions as they were just
+    # stored, so nothing is built twice; a dimension fails on a repeated key.
     run_concurrently([
+        lambda: overwrite_table(gold.fact_sales, lake.gold("fact_sales"), partition_by=FACT_PARTITION),
         lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_customer, "customer_sk", "customer"), lake.gold("dim_customer")),
         lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_seller, "seller_sk", "seller"), lake.gold("dim_seller")),
         lambda: overwrite_table(G.fail_on_duplicate_keys(gold.dim_product, "product_sk", "product"), lake.gold("dim_product")),
         lambda: overwrite_table(gold.dim_date, lake.gold("dim_date")),
-        lambda: overwrite_table(gold.fact_order_item, lake.gold("fact_order_item"), partition_by=FACT_PARTITION),
     ])
+    sales, *dimensions = [read_table(spark, lake.gold(t)) for t in ("fact_sales", "dim_customer", "dim_seller", "dim_product")]
+    overwrite_table(G.fact_order_item(sales, *dimensions), lake.gold("fact_order_item"), partition_by=FACT_PARTITION)
     register_tables(read_gold(spark, lake))
     return table_counts(spark, {t: lake.gold(t) for t in GOLD_TABLES}, "table_name")
 
@@ -297,6 +298,23 @@ def quality_report(spark: SparkSession, lake: Lake, freshness_bound: int = 2016,
     return Q.run_checks(gold["fact_order_item"], gold["dim_customer"], gold["dim_product"], freshness_bound, freight_rate)
 
 
+def quarantine_job(spark: SparkSession, lake: Lake, gold: GoldTables | None = None) -> DataFrame:
+    """Split the gold fact into rows that pass every row-level check and rows set aside with the reason.
+
+    Stores ``fact_clean``, one partition per purchase month, and ``fact_quarantine``, and
+    returns the report of the eight checks on the clean fact.  Every row goes to exactly
+    one of the two, by its own values, so a rerun splits alike.
+    """
+    gold = gold or StoredGold(read_gold(spark, lake))
+    judged = Q.with_failed_checks(gold.fact_order_item)
+    fails = F.size("failed_checks") > 0
+    run_concurrently([
+        lambda: overwrite_table(judged.where(~fails).drop("failed_checks"), lake.gold("fact_clean"), FACT_PARTITION),
+        lambda: overwrite_table(judged.where(fails), lake.gold("fact_quarantine")),
+    ])
+    return Q.run_checks(read_table(spark, lake.gold("fact_clean")), gold.dim_customer, gold.dim_product)
+
+
 def full_refresh(
     spark: SparkSession,
     sources: Mapping[str, str | list[str]],
@@ -331,6 +349,7 @@ __all__ = [
     "ingest",
     "land",
     "publish",
+    "quarantine_job",
     "quality_report",
     "silver_job",
     "with_audit",

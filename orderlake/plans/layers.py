@@ -108,6 +108,10 @@ class GoldTables:
         return G.fact_order_item(self.fact_sales, self.dim_customer, self.dim_seller, self.dim_product)
 
 
+class StoredGold(StoredSilver):
+    """Gold tables read from storage, with the attribute names of :class:`GoldTables`."""
+
+
 def upserted_products(raw: RawTables, categories: DataFrame) -> DataFrame:
     """Products after the first file and then the later batch, upserted by id.
 

@@ -23,6 +23,7 @@ from orderlake.operators import reports as R
 from orderlake.operators import silver as S
 from orderlake.operators import views as V
 from orderlake.plans import jobs as J
+from orderlake.plans.catalog import catalog_counts, point_tables, publish_catalog
 from orderlake.plans.layers import GoldTables, SilverTables, build_gold, build_silver
 from orderlake.sources.lake import new_work_dir, overwrite_table, read_table, upsert_table
 from orderlake.sources.raw import RawTables, raw_path, read_raw
@@ -360,6 +361,39 @@ def analytics_views_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
     return J.publish(spark, lake)
 
 
+def delivery_by_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How freight and delivery time grow with the distance between seller and customer."""
+    g = _gold(spark, raw_dir)
+    return R.delivery_by_distance(g.fact_sales, g.dim_seller, g.dim_customer)
+
+
+def quality_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items set aside because they break a row-level check, after storing them apart from the clean fact.
+
+    The clean fact must pass these checks.
+    """
+    lake = J.Lake(new_work_dir(spark, "quarantine"))
+    report = J.quarantine_job(spark, lake, _gold(spark, raw_dir))
+    Q.enforce(report.where(F.col("check").isin(list(Q.ROW_RULES))))
+    return read_table(spark, lake.gold("fact_quarantine")).select(
+        "order_id", "order_item_id", "item_price", "freight_cost", "total_item_value", "failed_checks"
+    )
+
+
+def gold_catalog_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish gold under lasting names, refresh it with a later product file, and count rows from a new session."""
+    lake, database = J.Lake(new_work_dir(spark, "catalog")), spark.catalog.currentDatabase()
+    J.ingest(spark, _sources(raw_dir, FIRST_DELIVERY), lake, fmt="parquet", labels=BRONZE_TABLE)
+    J.silver_job(spark, lake)
+    J.gold_job(spark, lake)
+    publish_catalog(spark, lake, database)
+    J.ingest(spark, _sources(raw_dir, ["raw_product_updates"]), lake, fmt="parquet", labels=BRONZE_TABLE)
+    J.silver_job(spark, lake)
+    J.gold_job(spark, lake)
+    point_tables(spark, lake, database)
+    return catalog_counts(spark, database)
+
+
 def full_refresh(spark: SparkSession, raw_dir: str, enforce: bool = False) -> DataFrame:
     """Refresh a fresh lake from the delivery and return the quality report.
 
