@@ -41,8 +41,8 @@ class _Example:
         return left - self.start, 1, left - max(self.start, self.loss_from)
 
 
-#: Tokens held back in a task before it packs, as a multiple of a sequence's tokens.
-BUFFERED_SEQUENCES = 256
+#: Tokens held back in a task before it packs, as a multiple of a sequence's tokens, and examples likewise.
+BUFFERED_SEQUENCES, BUFFERED_EXAMPLES = 256, 50_000
 
 SCHEMA = (
     "example_id long, start long, length long, example_tokens long, loss_tokens long, "
@@ -89,9 +89,11 @@ def pack_examples(
                 heads = encoder.encode(prompts)
                 for key, head, ids in zip(keys, heads, encoder.encode(texts), strict=True):
                     packer.add(_Example(key, head + ids + end, len(head) // ID_BYTES))
-                if packer.waiting >= 2 * BUFFERED_SEQUENCES * limits.tokens:
-                    packer.fill(BUFFERED_SEQUENCES * limits.tokens)
+                most = BUFFERED_SEQUENCES * limits.tokens
+                if packer.waiting >= 2 * most or packer.examples >= 2 * BUFFERED_EXAMPLES:
+                    packer.fill(min(most, packer.waiting // 2))
                     yield packer.take()
+        encoder.forget()
         packer.fill(0)
         yield packer.take()
 
@@ -99,39 +101,44 @@ def pack_examples(
 
 
 class _Packer:
-    """Examples waiting in one task, and the pieces placed so far."""
+    """Examples waiting in one task, gathered by their demand, and the pieces placed so far."""
 
     def __init__(self, limits: Limits, partition: int):
         self.limits = np.array([limits.tokens, limits.segments, limits.loss_tokens])
         self.next_sequence = partition << 32
-        self.waiting = 0
-        self.examples: list[_Example] = []
+        self.waiting = self.examples = 0
+        self.by_demand: dict[tuple[int, int, int], list[_Example]] = {}
         self.placed: list[tuple] = []
 
     def add(self, example: _Example) -> None:
-        self.examples.append(example)
-        self.waiting += example.demand()[0]
+        demand = example.demand()
+        self.by_demand.setdefault(demand, []).append(example)
+        self.waiting += demand[0]
+        self.examples += 1
 
     def fill(self, keep: int) -> None:
         """Fill sequences until at most ``keep`` tokens wait."""
-        demands = np.array([e.demand() for e in self.examples]).reshape(-1, 3)
         while self.waiting > keep:
             room = self.limits.copy()
             if self.waiting < room[0]:
                 room[0] = 1 << (self.waiting.bit_length() - 1)
             offset = 0
+            demands = np.array(list(self.by_demand))
             while room.min() > 0 and self.waiting:
                 i, length = self._choose(demands, room)
                 if not length:
                     break
-                room -= self._place(i, length, offset)
-                demands[i] = self.examples[i].demand() if length < demands[i, 0] else 0
+                demand = tuple(demands[i].tolist())
+                example = self.by_demand[demand].pop()
+                if not self.by_demand[demand]:
+                    del self.by_demand[demand]
+                    demands[i] = 0
+                room -= self._place(example, length, offset)
                 offset += length
             self.next_sequence += 1
-        self.examples = [e for e, (tokens, _, _) in zip(self.examples, demands, strict=True) if tokens]
 
     def _choose(self, demands: np.ndarray, room: np.ndarray) -> tuple[int, int]:
-        """The example to place next and how many of its ids."""
+        """The demand to meet next and how many ids of such an example."""
         score = demands @ (room / self.limits**2)
         whole = (demands <= room).all(axis=1) & (demands[:, 0] > 0)
         if room[1] == 1:  # the last segment has to fill the sequence
@@ -140,19 +147,21 @@ class _Packer:
             i = int(np.argmax(np.where(whole, score, -1.0)))
             return i, int(demands[i, 0])
         i = int(np.argmax(demands[:, 0]))
-        example = self.examples[i]
-        unpaid = max(example.loss_from - example.start, 0)
-        return i, int(min(demands[i, 0], room[0], unpaid + room[2]))
+        tokens, _, loss = demands[i]
+        return i, int(min(tokens, room[0], tokens - loss + room[2]))
 
-    def _place(self, i: int, length: int, offset: int) -> np.ndarray:
-        example = self.examples[i]
+    def _place(self, example: _Example, length: int, offset: int) -> np.ndarray:
         end = example.start + length
         loss = max(end - max(example.start, example.loss_from), 0)
         ids = example.ids[example.start * ID_BYTES : end * ID_BYTES]
         total = len(example.ids) // ID_BYTES
         self.placed.append((example.key, example.start, length, total, loss, self.next_sequence, offset, ids))
-        example.start = end
         self.waiting -= length
+        self.examples -= 1
+        if end < total:  # the rest waits on, for a later sequence
+            example.start = end
+            self.waiting -= total - end
+            self.add(example)
         return np.array([length, 1, loss])
 
     def take(self) -> pa.RecordBatch:

@@ -42,7 +42,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack(documents: DataFrame) -> DataFrame:
-    pieces = pack_examples(documents, "doc_id", "text", vocabulary_path(), PACKED_END, limits=Limits())
+    limits = Limits(segments=Limits.tokens)  # as many pieces as there are places
+    pieces = pack_examples(documents, "doc_id", "text", vocabulary_path(), PACKED_END, limits=limits)
     return pieces.select(
         F.col("example_id").alias("doc_id"),
         "start",
@@ -87,6 +88,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.expr("make_valid_utf8(CAST(kept AS string))").alias("kept_text"),
     )
 
 

@@ -199,6 +199,7 @@ def write_token_files(
                         keys, parts, waiting, before = [], [], 0, before + waiting
         if keys:
             flush()
+        encoder.forget()
         columns = list(zip(*made, strict=True)) or [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()), strict=True)],

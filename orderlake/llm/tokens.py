@@ -30,7 +30,7 @@ class WordEncoder:
     whatever the texts hold, and common words are never encoded again.
     """
 
-    def __init__(self, path: str, max_cached: int = 800_000):
+    def __init__(self, path: str, max_cached: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -55,6 +55,10 @@ class WordEncoder:
         ids = self.words.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
+    def forget(self) -> None:
+        """Empty the cache, so that its memory isn't kept while other work runs in this process."""
+        self.words, self.older = {"": b""}, {}
+
     def _learn(self, words: set[str]) -> None:
         """Add words to the cache; punctuation after a word of letters encodes apart from it."""
         ids, others = self.words, []
@@ -85,7 +89,7 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def shared_encoder(path: str) -> WordEncoder:
-    """The encoder of this process for ``path``; its cache outlives a task."""
+    """The encoder of this process for ``path``; a task that is done lets it :meth:`~WordEncoder.forget`."""
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
