@@ -4,6 +4,11 @@ A document's set holds its distinct five-word shingles.  Minima under many hash
 functions are cut into bands; documents that agree on a band are candidates.
 Only the low bits of the minima are kept, and counting equal ones estimates a
 candidate's similarity, which the full sets then confirm.
+
+Copies of one text are often near it without being near each other.  So most links
+are found by comparing each bucket with one of its documents, and the documents that
+these leave apart are compared with the rest inside tasks, where only pairs that a
+closer estimate finds likely become rows.
 """
 
 from __future__ import annotations
@@ -26,6 +31,10 @@ BANDS, ROWS = 32, 4
 BITS = 2
 #: Candidates with a lower estimate are dropped: five standard errors below the similarity asked for.
 LEAST_ESTIMATE = 0.5
+#: The smallest hashes kept of each set for the closer estimate, and the least such estimate, five standard errors down.
+SAMPLED, LEAST_SAMPLED = 512, 0.65
+#: Documents of a bucket that one task compares with as many others at most.
+CHUNK = 1024
 #: Characters of texts whose shingles a task keeps while it confirms pairs.
 MOST_KEPT = 20_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -108,7 +117,7 @@ def estimated_similarity(a: str, b: str) -> Column:
 def _sketches(documents: DataFrame) -> DataFrame:
     schema = pa.schema(
         [("id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary())]
-        + [("signature", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64()))]
+        + [("signature", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())]
     )
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +131,100 @@ def _sketches(documents: DataFrame) -> DataFrame:
                     smallest = minima(found)
                     row["set_key"] = xxhash.xxh3_128_digest(found.tobytes())
                     row["signature"], row["bands"] = low_bits(smallest), band_keys(smallest)
+                    sample = (found[:SAMPLED] >> np.uint64(32)).astype("<u4")  # sorted, so the smallest come first
+                    row["sketch"] = row["signature"].tobytes() + row["bands"].tobytes() + sample.tobytes()
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return documents.mapInArrow(
-        sketch, "id long, n_shingles long, set_key binary, signature array<long>, bands array<long>"
+        sketch, "id long, n_shingles long, set_key binary, signature array<long>, bands array<long>, sketch binary"
     )
 
 
+class _Bucket:
+    """Sketches of documents that agree on a band."""
+
+    def __init__(self, sketches: list[bytes]):
+        signature = BANDS * ROWS * BITS // 8
+        head = np.array([np.frombuffer(sketch, np.uint64, signature // 8 + BANDS) for sketch in sketches])
+        self.signatures, self.bands = head[:, : signature // 8], head[:, signature // 8 :].view(np.int64)
+        samples = [np.frombuffer(sketch, "<u4", offset=signature + 8 * BANDS) for sketch in sketches]
+        self.sizes = np.array([len(sample) for sample in samples])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        values, self.codes = np.unique(np.concatenate(samples), return_inverse=True)
+        self.marked = np.zeros(len(values) + 1, bool)
+        #: Up to which value a sample holds all of its set.
+        last = self.codes[self.starts + self.sizes - 1]
+        self.complete = np.where(self.sizes < SAMPLED, len(values), last)
+
+    def likely(self, i: int, others: np.ndarray, band: int) -> np.ndarray:
+        """Which of ``others`` may be linked with document ``i``, and agree with it on no band before this one."""
+        differ = self.signatures[others] ^ self.signatures[i]
+        low = np.uint64(int("01" * (64 // BITS), 2))
+        differ = np.bitwise_count((differ | differ >> np.uint64(1)) & low).sum(axis=1)
+        chance = 0.5**BITS
+        others = others[(1 - differ / (BANDS * ROWS) - chance) / (1 - chance) >= LEAST_ESTIMATE]
+        equal = self.bands[others] == self.bands[i]
+        others = others[self.bands[i][equal.argmax(axis=1)] == band]
+        if not len(others):
+            return others
+        own = self.codes[self.starts[i] : self.starts[i] + self.sizes[i]]
+        upto = np.minimum(self.complete[others], self.complete[i])
+        sizes = self.sizes[others]
+        ends = np.cumsum(sizes)
+        codes = self.codes[np.arange(ends[-1]) + np.repeat(self.starts[others] - ends + sizes, sizes)]
+        within = codes <= np.repeat(upto, sizes)
+        self.marked[own] = True
+        shared = np.add.reduceat(within & self.marked[codes], ends - sizes, dtype=np.int64)
+        self.marked[own] = False
+        both = np.add.reduceat(within, ends - sizes, dtype=np.int64) + np.searchsorted(own, upto, "right") - shared
+        return others[shared >= LEAST_SAMPLED * both]
+
+
+def _compare_bucket(members: pa.Table) -> pa.Table:
+    """Likely pairs of different components among the documents of one bucket, or of two chunks of it."""
+    ids, components, chunks, band = (members[name].to_numpy() for name in ("id", "component", "chunk", "band"))
+    across, outside = members["across"][0].as_py(), members["outside"].to_numpy()
+    bucket = _Bucket(members["sketch"].to_pylist())
+    pairs = [np.zeros((0, 2), np.int64)]
+    for i in np.flatnonzero(outside):
+        wanted = (components != components[i]) & (~outside | (np.arange(len(ids)) > i))
+        if across:
+            wanted &= chunks != chunks[i]
+        found = ids[bucket.likely(i, np.flatnonzero(wanted), band[0])]
+        pairs.append(np.stack([np.minimum(found, ids[i]), np.maximum(found, ids[i])], axis=1))
+    a, b = np.concatenate(pairs).T
+    return pa.table({"a": a, "b": b})
+
+
+def _apart(members: DataFrame, representatives: DataFrame, found: DataFrame) -> DataFrame:
+    """Likely pairs of one bucket and two components, neither of them the bucket's first document."""
+    placed = stored(
+        members.join(found, "id", "left").select(
+            "band", "first", "id", F.coalesce("component_id", "id").alias("component")
+        ),
+        "placed",
+    )
+    firsts = placed.where("id = first").select("band", F.col("component").alias("first_component")).distinct()
+    flagged = placed.where("id <> first").join(firsts, "band").withColumn("outside", F.expr("component <> first_component"))
+    open_buckets = flagged.groupBy("band").agg(F.count("*").alias("size"), F.max("outside").alias("any")).where("any AND size > 1")
+    chunked = (
+        flagged.join(open_buckets, "band")
+        .withColumn("chunks", F.ceil(F.col("size") / CHUNK).cast("int"))
+        .withColumn("chunk", F.expr("CAST(pmod(xxhash64(id), chunks) AS int)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
+    )
+    tiles = (
+        chunked.join(representatives.select("id", "sketch"), "id")
+        .withColumn("left_chunk", F.least("chunk", "other"))
+        .withColumn("right_chunk", F.greatest("chunk", "other"))
+        .withColumn("across", F.expr("left_chunk <> right_chunk"))
+        .select("band", "left_chunk", "right_chunk", "across", "id", "component", "outside", "chunk", "sketch")
+    )
+    found = tiles.groupBy("band", "left_chunk", "right_chunk").applyInArrow(_compare_bucket, "a long, b long")
+    return found.distinct()
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id"))).distinct()
@@ -173,7 +268,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str, text_column: str
 
     Documents with equal sets are one class.  In each band's bucket, every class
     is compared with the smallest one; classes that are still in another
-    component than that one are then compared with the rest of the bucket.
+    component than that one are then compared with the rest of the bucket, in
+    blocks.
     """
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
@@ -201,26 +297,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str, text_column: str
     links = stored(_confirmed(pairs, texts), "confirmed")
 
     found = connected_components(links)
-    larger = members.join(shared.where("size > 2"), "band")
-    placed = (
-        larger.join(found, "id", "left")
-        .withColumn("component", F.coalesce("component_id", "id"))
-        .select("band", "first", "id", "signature", "component")
-    )
-    placed = stored(placed, "placed")
-    firsts = placed.where("id = first").select("band", F.col("component").alias("first_component")).distinct()
-    outside = (
-        placed.join(firsts, "band")
-        .where("component <> first_component")
-        .select("band", F.col("id").alias("a"), F.col("signature").alias("other"), F.col("component").alias("from"))
-    )
-    more = (
-        placed.join(outside, "band")
-        .where((F.col("component") != F.col("from")) & (F.col("id") != F.col("first")) & likely)
-        .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        .distinct()
-    )
-    more = stored(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    larger = members.join(shared.where("size > 2"), "band").select("band", "first", "id")
+    more = stored(_apart(larger, representatives, found), "pairs")
     if not more.isEmpty():
         known = found.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
         found = connected_components(known.unionAll(_confirmed(more, texts)))
