@@ -35,6 +35,8 @@ LEAST_ESTIMATE = 0.5
 SAMPLED, LEAST_SAMPLED = 512, 0.65
 #: Documents of a bucket that one task compares with as many others at most.
 CHUNK = 1024
+#: 64-bit words of the bitmap that leaves out texts of no pair before they are shuffled.
+FILTER_WORDS = 1 << 20
 #: Characters of texts whose shingles a task keeps while it confirms pairs.
 MOST_KEPT = 20_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -225,10 +227,22 @@ def _apart(members: DataFrame, representatives: DataFrame, found: DataFrame) ->
     return found.distinct()
 
 
+def _mostly_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is wanted, and a few others; ids are looked up in a bitmap of bounded size.
+
+    So most texts that no pair names aren't shuffled.  Where too many ids are wanted
+    for the bitmap, more of them are, and nothing else changes.
+    """
+    place = f"pmod(xxhash64(id), {FILTER_WORDS * 64})"
+    word, bit = F.expr(f"{place} div 64").alias("word"), F.expr(f"shiftleft(1L, CAST({place} % 64 AS int))").alias("bit")
+    bitmap = wanted.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))  # FILTER_WORDS rows at most
+    return texts.select("*", word, bit).join(F.broadcast(bitmap), "word").where("bits & bit <> 0").select(texts.columns)
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = stored(documents.join(wanted, "id"), "candidate-texts")
+    texts = stored(_mostly_wanted(documents, wanted).join(wanted, "id"), "candidate-texts")
     both = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
     )
