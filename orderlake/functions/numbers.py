@@ -1,35 +1,11 @@
-"""Exact numeric expressions: money, counts and half-up rounding."""
+"""Exact numeric expressions: half-up rounding."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.functions.sql import count_text_to_int_sql, round_half_up_ratio_sql, to_cents_sql
-
-MONEY = "decimal(18,2)"
-
-
-def to_cents(col: Column | str) -> Column:
-    """A raw double amount rounded half up to exact cents as ``decimal(18,2)``.
-
-    NULL stays NULL; zero and negative amounts are kept.  An amount too large
-    for the type becomes NULL rather than failing the job.
-    """
-    if isinstance(col, str):
-        return F.expr(to_cents_sql(col))
-    return col.try_cast(MONEY)
-
-
-def count_text_to_int(col: Column | str) -> Column:
-    """Integer text such as ``'40'`` or ``'40.0'`` to int, truncated toward zero.
-
-    Empty, NULL or non-numeric text gives NULL, never an error.  The text goes
-    through double because ``'40.0'`` cast straight to int is NULL.
-    """
-    if isinstance(col, str):
-        return F.expr(count_text_to_int_sql(col))
-    return col.try_cast("double").try_cast("int")
+from orderlake.functions.sql import round_half_up_ratio_sql
 
 
 def round_half_up_ratio(numerator: str, denominator: str, digits: int) -> Column:
