@@ -50,6 +50,10 @@ VERSIONS, STREAMS = "_versions", "_streams"
 COMPLETE_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 #: Names of versions, the ending of those that hold single partitions, and their list of all partitions.
 VERSION, PARTIAL, PARTITIONS = "version=", "-partial", "_partitions.json"
+#: Below an appended table's folder: the columns it has got so far.
+COLUMNS = "_columns"
+#: The column that spreads an upserted table over parts by a hash of its key, such as ``3-of-16``.
+KEY_PART = "_key_part"
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
@@ -76,15 +80,19 @@ def _next_version(spark: SparkSession, path: str) -> str:
     return f"{path}/{VERSIONS}/{VERSION}{number:09d}"
 
 
+def _read_json(spark: SparkSession, file: str) -> dict:
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
 def _partitions(spark: SparkSession, version: str) -> dict:
     """Of a version: the folder of each partition by its name, and the table's schema if it is kept there."""
     if version.endswith(PARTIAL):
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{PARTITIONS}")
-        stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).open(path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return _read_json(spark, f"{version}/{PARTITIONS}")
     name = version.rpartition("/")[2]
     return {"schema": None, "folders": {part: name for part in children(spark, version) if "=" in part}}
 
@@ -125,6 +133,13 @@ def read_table(
     """Scan a stored table.  ``merge_schema`` unions the columns of all files,
     so rows written before a column was added read it as NULL; a ``schema``
     names the columns to read without opening the files first."""
+    return _scan(spark, path, merge_schema, schema).drop(KEY_PART)
+
+
+def _scan(
+    spark: SparkSession, path: str, merge_schema: bool = False, schema: StructType | str | None = None
+) -> DataFrame:
+    """As :func:`read_table`, with the column that lays an upserted table out."""
     version = current_version(spark, path)
     if version and version.endswith(PARTIAL):
         found = _partitions(spark, version)
@@ -173,7 +188,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str, replaced:
     """
     spark = rows.sparkSession
     current = current_version(spark, path)
-    kept = read_table(spark, path)
+    kept = _scan(spark, path)
     folders = dict(_partitions(spark, current)["folders"])
     version = _next_version(spark, path) + PARTIAL
     rows.select(*kept.columns).hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(version)
@@ -187,16 +202,29 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str, replaced:
     _write_whole(spark, f"{version}/{PARTITIONS}", json.dumps(listed))
 
 
-def check_append_schema(existing: DataFrame, batch: DataFrame) -> None:
-    """Refuse a batch whose shared columns change type; new columns are fine."""
-    have = {f.name: f.dataType for f in existing.schema.fields}
+def widen_columns(spark: SparkSession, path: str, batch: StructType) -> None:
+    """Add a batch's new columns to those kept with the appended table at ``path``.
+
+    A shared column of another type raises :class:`SchemaConflictError`.  The columns
+    are kept in small files of their own, so no data file is opened; only a table that
+    has none yet is asked for the columns of its files, once.
+    """
+    kept = [_read_json(spark, f"{path}/{COLUMNS}/{name}") for name in children(spark, f"{path}/{COLUMNS}") if name.endswith(".json")]
+    have = {field.name: field.dataType.simpleString() for part in kept for field in StructType.fromJson(part)}
+    added = list(batch.fields)
+    if not kept and table_exists(spark, path):
+        stored = read_table(spark, path, merge_schema=True).schema.fields
+        have, added = {field.name: field.dataType.simpleString() for field in stored}, stored + added
     conflicts = [
-        f"{f.name}: table {have[f.name].simpleString()}, batch {f.dataType.simpleString()}"
-        for f in batch.schema.fields
-        if f.name in have and have[f.name] != f.dataType
+        f"{field.name}: table {have[field.name]}, batch {field.dataType.simpleString()}"
+        for field in batch.fields
+        if have.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString()
     ]
     if conflicts:
         raise SchemaConflictError("column type conflicts: " + "; ".join(conflicts))
+    new = {field.name: field for field in added if not kept or field.name not in have}
+    if new:
+        _write_whole(spark, f"{path}/{COLUMNS}/{uuid.uuid4().hex}.json", StructType(list(new.values())).json())
 
 
 def append_table(spark: SparkSession, df: DataFrame, path: str) -> None:
@@ -207,8 +235,7 @@ def append_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     conflicts with the table's is refused with :class:`SchemaConflictError`
     rather than silently coerced.  Appends never merge or deduplicate.
     """
-    if table_exists(spark, path):
-        check_append_schema(read_table(spark, path, merge_schema=True), df)
+    widen_columns(spark, path, df.schema)
     df.write.mode("append").parquet(path)
 
 
@@ -234,14 +261,34 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.unionByName(source.select(*target.columns))
 
 
-def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str]) -> str:
+def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str], parts: int = 16) -> str:
     """Create the table at ``path`` from ``source`` on first load, else upsert.
 
+    Rows lie in ``parts`` folders by a hash of their key, and an upsert reads and
+    rewrites only those that ``source`` has keys of.  A table keeps the number it
+    was created with; one that was stored in another layout is laid out anew.
     Returns ``'created'`` or ``'merged'``.  A failure at any point leaves the
     table as it was.
     """
+
+    def laid_out(rows: DataFrame, n: int) -> DataFrame:
+        part = F.pmod(F.xxhash64(*keys), F.lit(n)).cast("string")
+        return rows.withColumn(KEY_PART, F.concat(part, F.lit(f"-of-{n}")))
+
     if not table_exists(spark, path):
-        overwrite_table(source, path)
+        overwrite_table(laid_out(source, parts), path, KEY_PART)
         return "created"
-    overwrite_table(upsert(read_table(spark, path), source, keys), path)
+    stored = _scan(spark, path)
+    version = current_version(spark, path)
+    folders = list(_partitions(spark, version)["folders"]) if version else []
+    if KEY_PART not in stored.columns or not folders:
+        overwrite_table(laid_out(upsert(stored.drop(KEY_PART), source, keys), parts), path, KEY_PART)
+        return "merged"
+    incoming = laid_out(_reject_null_keys(source, keys), int(folders[0].rpartition("-of-")[2]))
+    # No more names than the table has parts.
+    touched = [row[0] for row in incoming.select(KEY_PART).distinct().collect()]
+    if touched:
+        merged = upsert(stored.where(F.col(KEY_PART).isin(touched)), incoming, keys)
+        names = spark.range(1).select(F.explode(F.array(*map(F.lit, touched))).alias(KEY_PART))
+        replace_partitions(merged, path, KEY_PART, names)
     return "merged"

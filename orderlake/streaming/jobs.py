@@ -30,6 +30,7 @@ from orderlake.sources.lake import (
     scratch_root,
     table_exists,
     upsert_table,
+    widen_columns,
 )
 from orderlake.sources.schemas import RAW_SCHEMAS
 from orderlake.streaming.files import FILE_PATH, FILE_TIME, file_stream, run_batches
@@ -61,6 +62,7 @@ def land_stream(
     stamped = stream.select(
         *raw_cols, F.current_timestamp().alias(LOADED_AT), F.col(FILE_PATH).alias(SOURCE_FILE)
     )
+    widen_columns(spark, bronze_path, stamped.schema)
     query = (
         stamped.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
