@@ -22,7 +22,37 @@ BUCKETS = 4096
 EVIDENCE = 30.0
 #: Pages' worth of trust in the level above: a suffix for its hosts, all pages for a suffix.
 HOST_TRUST, SUFFIX_TRUST, DECLARED_TRUST = 5.0, 20.0, 5.0
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+#: What begins a hidden part of a page that ends elsewhere than at the next ``>``, and these ends.
+_OPENING = re.compile(r"<(script\b|style\b|!--)", re.IGNORECASE)
+_CLOSING = {
+    "script": re.compile(r"</script\s*>", re.IGNORECASE),
+    "style": re.compile(r"</style\s*>", re.IGNORECASE),
+    "!--": re.compile("-->"),
+}
+
+
+def visible_text(html: str) -> str:
+    """A page without its tags, comments, scripts and styles, each replaced by a space.
+
+    One scan from tag to tag.  A script, style or comment that never ends hides its
+    opening tag alone, and a ``<`` without any ``>`` after it is text.
+    """
+    shown, at, unclosed = [], 0, set()
+    while (start := html.find("<", at)) >= 0:
+        end = html.find(">", start) + 1
+        if not end:
+            break
+        opening = _OPENING.match(html, start)
+        kind = opening[1].lower() if opening else None
+        if kind and kind not in unclosed:
+            closing = _CLOSING[kind].search(html, opening.end())
+            if closing:
+                end = closing.end()
+            else:
+                unclosed.add(kind)
+        shown.append(html[at:start])
+        at = end
+    return " ".join([*shown, html[at:]])
 
 
 def _counts(text: str) -> np.ndarray:
@@ -72,7 +102,9 @@ def page_languages(
 
     ``text_language`` is the likeliest by text alone.  A null or empty page, or
     one without markup or address, is judged by the evidence that is left.
-    Repeated rows each count.  Without ``profiles``, languages are null.
+    Repeated rows each count.  Of equally likely languages the first by name wins.  A
+    page's time and memory grow with its length alone, however broken its markup is.
+    Without ``profiles``, languages are null.
     """
     languages = list(profiles)
     rows = pages.select(
@@ -82,7 +114,9 @@ def page_languages(
     ).withColumns(
         {
             "suffix": F.regexp_extract("host", r"([^.]*)$", 1),
-            "declared": F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)),
+            "declared": F.lower(
+                F.regexp_extract(F.regexp_extract("html", r"(?i)<html\b([^>]*)", 1), r"(?i)\blang\s*=\s*[\"']?([a-z]+)", 1)
+            ),
         }
     )
     if not languages:
@@ -94,7 +128,7 @@ def page_languages(
         for batch in batches:
             found = []
             for html in batch.column(1):
-                counts = _counts(_HIDDEN.sub(" ", html.as_py()))
+                counts = _counts(visible_text(html.as_py()))
                 found.append(counts @ table * min(1.0, EVIDENCE / max(counts.sum(), 1)))
             columns = [batch.column(i) for i in (0, 2, 3, 4)]
             likelihoods = pa.array([row - row.max() for row in found], pa.list_(pa.float64()))

@@ -7,7 +7,7 @@ weighted sum of the passages is scored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,24 +19,35 @@ PASSAGE_BYTES = 600
 #: Buckets that a passage's three-byte strings are counted in.
 FEATURES = 1024
 HIDDEN, GATES = 24, 12
+#: Passages that are held at a time when texts are scored.
+BLOCK = 1000
 EPOCHS, BATCH, RATE = 25, 64, 0.004
 #: Labelled documents that the classifier is fitted on at most.
 MAX_FITTED = 4000
 
 
-def encode(text: str | None) -> np.ndarray:
-    """Each passage of a text as square roots of its shares of hashed three-byte strings."""
-    data = np.frombuffer((text or "").encode(), np.uint8).astype(np.uint32)
+def passage_blocks(text: str | None) -> Iterator[np.ndarray]:
+    """A text's passages as square roots of their shares of hashed three-byte strings, some at a time."""
+    data = np.frombuffer((text or "").encode(), np.uint8)
     n = len(data) - 2
     if n < 1:
-        return np.zeros((1, FEATURES), np.float32)
-    hashed = (data[:-2] * 0x9E3779B1 + data[1:-1] * 0x85EBCA6B + data[2:] * 0xC2B2AE35) * np.uint32(0x27D4EB2F) >> 22
-    passage = np.arange(n) // PASSAGE_BYTES
-    if n > PASSAGE_BYTES and n % PASSAGE_BYTES < PASSAGE_BYTES // 2:
-        passage = np.minimum(passage, n // PASSAGE_BYTES - 1)  # a short rest joins the last passage
-    counts = np.bincount(passage * FEATURES + hashed, minlength=(passage[-1] + 1) * FEATURES)
-    counts = counts.reshape(-1, FEATURES).astype(np.float32)
-    return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
+        yield np.zeros((1, FEATURES), np.float32)
+        return
+    passages = max((n + PASSAGE_BYTES // 2) // PASSAGE_BYTES, 1)  # a short rest joins the last passage
+    for first in range(0, passages, BLOCK):
+        size = min(BLOCK, passages - first)
+        end = n if first + size == passages else (first + size) * PASSAGE_BYTES
+        part = data[first * PASSAGE_BYTES : end + 2].astype(np.uint32)
+        hashed = (part[:-2] * 0x9E3779B1 + part[1:-1] * 0x85EBCA6B + part[2:] * 0xC2B2AE35) * np.uint32(0x27D4EB2F) >> 22
+        passage = np.minimum(np.arange(len(hashed)) // PASSAGE_BYTES, size - 1)
+        counts = np.bincount(passage * FEATURES + hashed, minlength=size * FEATURES)
+        counts = counts.reshape(-1, FEATURES).astype(np.float32)
+        yield np.sqrt(counts / counts.sum(axis=1, keepdims=True))
+
+
+def encode(text: str | None) -> np.ndarray:
+    """All passages of a text at once."""
+    return np.concatenate(list(passage_blocks(text)))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -57,12 +68,47 @@ class AttentionModel:
         weights["encode"] *= 8  # features are small: their squares sum to one
         return cls(weights | {"encode0": np.zeros(HIDDEN, np.float32), "score0": np.zeros(1, np.float32)})
 
-    def forward(self, passages: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Scores of documents whose passages begin at ``starts``, and what training needs."""
+    def attend(self, passages: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each passage's encoding, the two sides of its gate, and its weight before division by their sum."""
         w = self.weights
         hidden = np.tanh(passages @ w["encode"] + w["encode0"])
         side, gate = np.tanh(hidden @ w["tanh"]), _sigmoid(hidden @ w["gate"])
-        weight = np.exp(np.clip((side * gate) @ w["attend"], -30, 30))
+        return hidden, side, gate, np.exp(np.clip((side * gate) @ w["attend"], -30, 30))
+
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The score of each text; passages of all texts are weighed and added up block by block."""
+        sums: list[np.ndarray] = []
+        held: list[np.ndarray] = []
+        owners: list[int] = []
+
+        def add_up() -> None:
+            hidden, _, _, weight = self.attend(np.concatenate(held))
+            starts = np.cumsum([0, *map(len, held[:-1])])
+            parts = np.add.reduceat(np.column_stack([hidden, np.ones_like(weight)]) * weight[:, None], starts, axis=0)
+            for owner, part in zip(owners, parts, strict=True):
+                sums[owner] += part
+            held.clear()
+            owners.clear()
+
+        waiting = 0
+        for number, text in enumerate(texts):
+            sums.append(np.zeros(HIDDEN + 1))
+            for block in passage_blocks(text):
+                held.append(block)
+                owners.append(number)
+                waiting += len(block)
+                if waiting >= BLOCK:
+                    add_up()
+                    waiting = 0
+        if held:
+            add_up()
+        whole = np.array(sums).reshape(-1, HIDDEN + 1)
+        return _sigmoid(whole[:, :-1] / whole[:, -1:] @ self.weights["score"] + self.weights["score0"])
+
+    def forward(self, passages: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Scores of documents whose passages begin at ``starts``, and what training needs."""
+        w = self.weights
+        hidden, side, gate, weight = self.attend(passages)
         sizes = np.diff(starts, append=len(passages))
         weight = weight / np.repeat(np.add.reduceat(weight, starts), sizes)
         whole = np.add.reduceat(hidden * weight[:, None], starts, axis=0)
@@ -134,18 +180,14 @@ def quality_scores(documents: DataFrame, text_column: str, model: AttentionModel
     """``documents`` with a column ``score`` from 0 to 1, higher where label 1 is likelier.
 
     Null and empty texts are scored as one empty passage; repeated rows get the
-    same score.  A column that is already named ``score`` is replaced.
+    same score.  Beside a text itself, memory doesn't grow with its length.  A column that is already named ``score`` is replaced.
     """
     kept = documents.drop("score").withColumn("score", F.lit(0.0))
     at = kept.columns.index(text_column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [np.empty(0)]
-            for start in range(0, batch.num_rows, 200):
-                found = [encode(text) for text in batch.column(at).slice(start, 200).to_pylist()]
-                sizes = np.array([len(passages) for passages in found])
-                scores.append(model.forward(np.concatenate(found), np.cumsum(sizes) - sizes)[0])
-            yield batch.set_column(batch.num_columns - 1, "score", pa.array(np.concatenate(scores), pa.float64()))
+            scores = model.scores(text.as_py() for text in batch.column(at))
+            yield batch.set_column(batch.num_columns - 1, "score", pa.array(scores, pa.float64()))
 
     return kept.mapInArrow(score, kept.schema)

@@ -1,7 +1,7 @@
 """Token files: every document's ids in document order, compressed by a grammar.
 
 Re-Pair compression: within a shard, frequent pairs of neighbouring symbols are
-replaced by new symbols, again and again.  A shard stores these rules, how many
+replaced by new symbols, again and again until no pair saves space.  A shard stores these rules, how many
 ids each of them expands to, the remaining symbols and where documents begin,
 so a document can be decoded without the rest of its shard.
 """
@@ -21,13 +21,13 @@ from orderlake.llm import shared_files
 from orderlake.llm.tokens import ID_BYTES, shared_encoder
 from orderlake.sources.lake import new_work_dir
 
-MAGIC = b"IDGRAM01"
+MAGIC = b"IDGRAM02"
 #: Ids in a shard, give or take a document.
 SHARD_IDS = 1 << 20
-ROUNDS = 6
-#: A pair that occurs less often in a shard is not worth a rule.
-LEAST_COUNT = 32
-_BINS = 1 << 20
+#: Uses from which a rule saves space: it takes 12 bytes, and each use saves a symbol of about 2.
+LEAST_COUNT = 8
+#: Pairs are counted in 2 to this power of bins at most.
+_BIN_BITS = 20
 _NULL_KEY = -(1 << 63)
 
 
@@ -40,40 +40,61 @@ def grammar(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     symbols = ids.astype(np.int64)
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(lengths) - 1] = True
-    first_rule = int(symbols.max(initial=0)) + 1
+    first_rule = size = int(symbols.max(initial=0)) + 1
     rules: list[np.ndarray] = []
-    size = first_rule
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        bins = (pairs * 0x9E3779B97F4A7C1 & 0xFFFFFFFFFFFF) >> 28
-        counts = np.bincount(bins[~last[:-1]], minlength=_BINS)
-        at = np.flatnonzero((counts >= LEAST_COUNT)[bins] & ~last[:-1])
-        pairs, bins = pairs[at], bins[at]
-        owner = np.zeros(_BINS, np.int64)
+    # Where pairs begin that may be frequent; the others only become rarer.
+    active = ~last
+    while len(at := np.flatnonzero(active)):
+        bits = min(_BIN_BITS, len(at).bit_length() + 2)
+        pairs = symbols[at] << 32 | symbols[at + 1]
+        bins = (pairs * 0x9E3779B97F4A7C1 & 0xFFFFFFFFFFFF) >> (48 - bits)
+        counts = np.bincount(bins)[bins]
+        often = counts >= LEAST_COUNT
+        active[at[~often]] = False
+        at, pairs, bins, counts = at[often], pairs[often], bins[often], counts[often]
+        # Of pairs that share a bin, one is replaced now and the others in later rounds.
+        owner = np.zeros(1 << bits, np.int64)
         owner[bins] = pairs
         owned = owner[bins] == pairs
-        at, bins = at[owned], bins[owned]
-        apart = _apart(at)
-        left, bins = at[apart], bins[apart]
+        at, rank = at[owned], counts[owned] << _BIN_BITS | bins[owned]
+        left = _best(at, rank)
+        bins = rank[left] & (1 << _BIN_BITS) - 1
+        uses = np.bincount(bins, minlength=1 << bits)
+        worth = uses[bins] >= LEAST_COUNT
+        left, bins = at[left[worth]], bins[worth]
         if not len(left):
             break
-        number = np.zeros(_BINS, np.int64)
-        number[bins] = 1
-        used = np.flatnonzero(number)
+        used = np.flatnonzero(uses >= LEAST_COUNT)
+        number = np.zeros(1 << bits, np.int64)
         number[used] = np.arange(size, size + len(used))
         rules.append(np.stack([owner[used] >> 32, owner[used] & 0xFFFFFFFF], axis=1))
         size += len(used)
         symbols[left] = number[bins]
         last[left] = last[left + 1]
+        active[left] = active[np.maximum(left - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[left + 1] = False
         symbols, last = symbols[keep], last[keep]
+        active = active[keep] & ~last
     ends = np.flatnonzero(last)
     return symbols, np.diff(ends, prepend=-1), np.concatenate([*rules, np.empty((0, 2), np.int64)]), first_rule
 
 
+def _best(at: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which of the pairs at ascending positions to replace: of touching ones those of highest rank.
+
+    The choice depends on nearby pairs alone, so copies of a passage are replaced alike.
+    """
+    if not len(at):
+        return at
+    apart = np.diff(at) > 1
+    peak = np.ones(len(at), bool)
+    peak[1:] &= apart | (rank[1:] >= rank[:-1])
+    peak[:-1] &= apart | (rank[:-1] >= rank[1:])
+    chosen = np.flatnonzero(peak)
+    return chosen[_apart(at[chosen])]
+
+
 def _apart(at: np.ndarray) -> np.ndarray:
     """Which of the ascending positions to take, so that no two touch: every other one of those in a row."""
     starts = np.flatnonzero(np.diff(at, prepend=-2) > 1)
@@ -103,17 +124,34 @@ def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     return lengths
 
 
+def pack_symbols(symbols: np.ndarray, size: int) -> bytes:
+    """Symbols below ``size``: 16 bits of each, then one bitmap for every further bit."""
+    high = [np.packbits((symbols >> bit & 1).astype(bool)).tobytes() for bit in range(16, (size - 1).bit_length())]
+    return b"".join([(symbols & 0xFFFF).astype("<u2").tobytes(), *high])
+
+
+def unpack_symbols(data: bytes, n: int, size: int) -> np.ndarray:
+    """The ``n`` symbols that :func:`pack_symbols` wrote."""
+    symbols, at = np.frombuffer(data, "<u2", n).astype(np.int64), 2 * n
+    for bit in range(16, (size - 1).bit_length()):
+        plane = np.frombuffer(data, np.uint8, -(-n // 8), at)
+        symbols |= np.unpackbits(plane, count=n).astype(np.int64) << bit
+        at += len(plane)
+    if at != len(data):
+        raise ValueError(f"{len(data)} bytes of symbols, {at} expected")
+    return symbols
+
+
 def write_shard(stream, keys: list[int | None], parts: list[bytes]) -> None:
     """Write the documents ``keys`` with their ids ``parts`` as one shard."""
     ids = np.frombuffer(b"".join(parts), "<u4")
     symbols, per_document, rules, first_rule = grammar(ids, np.array([len(p) // ID_BYTES for p in parts]))
-    width = 2 if first_rule + len(rules) <= 1 << 16 else 4
-    stream.write(MAGIC + struct.pack("<5q", len(keys), len(rules), first_rule, len(symbols), width))
+    stream.write(MAGIC + struct.pack("<4q", len(keys), len(rules), first_rule, len(symbols)))
     stream.write(np.array([_NULL_KEY if key is None else key for key in keys], "<i8").tobytes())
     stream.write(np.cumsum(per_document).astype("<u4").tobytes())
     stream.write(rules.astype("<u4").tobytes())
     stream.write(expansion_lengths(rules, first_rule).astype("<u4").tobytes())
-    stream.write(symbols.astype(f"<u{width}").tobytes())
+    stream.write(pack_symbols(symbols, first_rule + len(rules)))
 
 
 class Shard:
@@ -122,26 +160,25 @@ class Shard:
     def __init__(self, data: bytes):
         if data[:8] != MAGIC:
             raise ValueError("not a token file")
-        n, n_rules, self.first_rule, n_symbols, width = struct.unpack_from("<5q", data, 8)
-        at = 48
-        layout = [("<i8", n), ("<u4", n), ("<u4", 2 * n_rules), ("<u4", n_rules), (f"<u{width}", n_symbols)]
+        n, n_rules, self.first_rule, n_symbols = struct.unpack_from("<4q", data, 8)
+        at = 40
+        layout = [("<i8", n), ("<u4", n), ("<u4", 2 * n_rules), ("<u4", n_rules)]
         arrays = []
         for kind, count in layout:
             arrays.append(np.frombuffer(data, kind, count, at))
             at += arrays[-1].nbytes
-        if at != len(data):
-            raise ValueError(f"token file of {len(data)} bytes, {at} expected")
-        keys, self.ends, rules, self.lengths, self.symbols = arrays
+        keys, self.ends, rules, self.lengths = arrays
+        self.symbols = unpack_symbols(data[at:], n_symbols, self.first_rule + n_rules)
         self.keys = [None if key == _NULL_KEY else key for key in keys.tolist()]
         self.rules = rules.astype(np.int64).reshape(-1, 2)
 
     def document(self, i: int) -> np.ndarray:
         begin = int(self.ends[i - 1]) if i else 0
-        return expand(self.symbols[begin : self.ends[i]].astype(np.int64), self.rules, self.first_rule)
+        return expand(self.symbols[begin : self.ends[i]], self.rules, self.first_rule)
 
     def document_lengths(self) -> np.ndarray:
         """Ids of each document, from the stored expansion lengths."""
-        symbols = self.symbols.astype(np.int64) - self.first_rule
+        symbols = self.symbols - self.first_rule
         sizes = np.ones(len(symbols), np.int64)
         sizes[symbols >= 0] = self.lengths[symbols[symbols >= 0]]
         return np.diff(np.concatenate([[0], np.cumsum(sizes)])[self.ends], prepend=0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.vectors import is_finite
 
 #: Vectors in a block of the index, and queries that meet it in one task, on average.
-INDEX_ROWS, QUERY_ROWS = 32_768, 512
+INDEX_ROWS, QUERY_ROWS = 32_768, 4_096
 
 
 class SlicedIndex:
