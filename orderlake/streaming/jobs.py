@@ -3,7 +3,7 @@
 Landing is exactly-once.  A ``foreachBatch`` step replaces its tables, or single
 months of them, at once, so a stop at any point leaves each as it was or as it
 shall be, and the batch can be applied again.  Aggregates are kept by what each
-batch changes, under the number of the batch, so a repeated batch counts once.
+merge changes, under the number of its latest batch, so a repeated merge counts once.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -31,6 +32,7 @@ from orderlake.sources.lake import (
     table_exists,
     upsert_table,
     widen_columns,
+    write_mark,
 )
 from orderlake.sources.schemas import RAW_SCHEMAS
 from orderlake.streaming.files import FILE_PATH, FILE_TIME, file_stream, run_batches
@@ -80,14 +82,13 @@ def land_stream(
 
 @dataclass
 class Merge:
-    """A cleaned batch about to be merged into a table with one row per key.
+    """Cleaned rows about to be merged into a table with one row per key.
 
-    For keys the batch names, the survivor is chosen among the stored row and the
-    batch rows by the same first-by-columns rule as the batch cleaners, so the final
-    table does not depend on how files were split into batches, their arrival order,
-    or replays.  Other keys are left as they are.
+    The survivor of a key is chosen among the stored row and the new ones by the same
+    first-by-columns rule as in the cleaners, so the final table does not depend on how
+    files were split into batches, their arrival order, or replays.
 
-    The table is laid out by ``month``, a column of the batch, and only the months
+    The table is laid out by ``month``, a column of the rows, and only the months
     that hold a key's old or new row are read whole and written again.  Of other
     months just the keys are read, or nothing where a key never ``moves`` to another
     month.
@@ -104,34 +105,68 @@ class Merge:
         scratch_root(self.spark)
         self.batch = self.batch.checkpoint(eager=True)
         self.stored = read_table(self.spark, self.path) if table_exists(self.spark, self.path) else None
-        months = self.batch.select(self.month)
+        self.months = self.batch.select(self.month).distinct().checkpoint(eager=True)  # as many rows as months
         if self.stored is not None and self.moves:
-            months = months.unionByName(self._named(self.stored.select(*self.keys, self.month)).select(self.month))
-        self.months = months.distinct().checkpoint(eager=True)  # as many rows as months
+            elsewhere = self.stored.where(~self._touched()).select(*self.keys, self.month)
+            left = elsewhere.join(self.batch.select(*self.keys), list(self.keys), "left_semi").select(self.month)
+            self.months = self.months.unionByName(left.distinct()).checkpoint(eager=True)
 
-    def _named(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return rows.join(self.batch.select(*self.keys).distinct(), list(self.keys), how)
-
-    def _touched(self) -> DataFrame:
-        """The stored rows of the months that this batch changes."""
+    def _touched(self) -> Column:
+        """Whether a stored row lies in a month that these rows change."""
         values = [row[0] for row in self.months.collect()]
-        known = F.col(self.month).isin([value for value in values if value is not None])
-        return self.stored.where(known | F.col(self.month).isNull() if None in values else known)
+        known = F.coalesce(F.col(self.month).isin([value for value in values if value is not None]), F.lit(False))
+        return known | F.col(self.month).isNull() if None in values else known
 
     def before(self) -> DataFrame:
-        """The stored rows of the keys that the batch names."""
-        return self.batch.limit(0) if self.stored is None else self._named(self._touched()).select(*self.batch.columns)
+        """The stored rows of the changed months."""
+        return self.batch.limit(0) if self.stored is None else self.stored.where(self._touched()).select(*self.batch.columns)
 
     def after(self) -> DataFrame:
-        """The rows that these keys have from now on."""
+        """All rows that these months hold from now on."""
         return keep_first(self.before().unionByName(self.batch), list(self.keys))
 
     def write(self) -> None:
         if self.stored is None:
             overwrite_table(self.after(), self.path, self.month)
         else:
-            rows = self._named(self._touched(), "left_anti").select(*self.batch.columns).unionByName(self.after())
-            replace_partitions(rows, self.path, self.month, self.months)
+            replace_partitions(self.after(), self.path, self.month, self.months)
+
+
+def run_merges(stream: DataFrame, merge: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Apply ``merge(rows, number)`` to the files available now, to several batches at once.
+
+    A merge rewrites whole months, however few rows it brings.  So a batch is only stored
+    when it arrives, and all that wait are merged once they are as many as were merged
+    before, and at the end of the run.  The months are then rewritten a few times, not
+    once for each batch.
+
+    Waiting batches lie in the checkpoint folder.  After a stop, the next run first merges
+    what still waits, under the same number, before it takes new files.
+    """
+    spark = stream.sparkSession
+    waiting, merged = f"{checkpoint}/waiting", f"{checkpoint}/merged"
+
+    def numbers(folder: str) -> list[str]:
+        return [name for name in children(spark, folder) if name.isdigit()]
+
+    def merge_waiting(at_least: Callable[[int], int]) -> None:
+        last = max(numbers(merged), default="")
+        new = [name for name in numbers(waiting) if name > last and table_exists(spark, f"{waiting}/{name}")]
+        if new and len(new) >= at_least(int(last) + 1 if last else 0):
+            rows = [read_table(spark, f"{waiting}/{name}", schema=arriving.schema) for name in new]
+            merge(reduce(DataFrame.unionAll, rows), int(new[-1]))
+            write_mark(spark, f"{merged}/{new[-1]}")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        own = f"{waiting}/{batch_id:012d}"
+        if not table_exists(spark, own):
+            overwrite_table(batch.select(*arriving.columns), own)
+        merge_waiting(lambda before: before)
+
+    arriving = stream.drop(FILE_PATH, FILE_TIME)
+    merge_waiting(lambda before: 1)
+    run_batches(stream, step, checkpoint)
+    merge_waiting(lambda before: 1)
 
 
 ORDER_MONTH = "purchase_month"
@@ -151,15 +186,14 @@ def merge_orders_stream(spark: SparkSession, folder: str, table_path: str, check
     """Keep silver orders current from raw order files as they arrive.
 
     The table is laid out by purchase month; orders arrive roughly in purchase
-    order, so a batch rewrites the recent months it touches (plus the month of
+    order, so a merge rewrites the recent months it touches (plus the month of
     any late row), not the whole table.  Read it with :func:`read_orders_table`.
     """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        cleaned = with_order_month(S.clean_orders(batch.drop(FILE_PATH, FILE_TIME)))
-        Merge(spark, cleaned, table_path, ["order_id"], ORDER_MONTH).write()
+    def merge(rows: DataFrame, number: int) -> None:
+        Merge(spark, with_order_month(S.clean_orders(rows)), table_path, ["order_id"], ORDER_MONTH).write()
 
     stream = file_stream(spark, folder, RAW_SCHEMAS["raw_orders"], "parquet", max_files_per_trigger)
-    run_batches(stream, step, checkpoint)
+    run_merges(stream, merge, checkpoint)
 
 
 def upsert_products_stream(
@@ -206,12 +240,12 @@ def read_counts(spark: SparkSession, path: str, before_batch: int | None = None)
 
 
 def keep_counts(merge: Merge, count: Callable[[DataFrame], DataFrame], groups: Sequence[str], path: str, batch_id: int) -> None:
-    """Merge a batch and bring counts per group up to date with what it changes.
+    """Merge rows and bring counts per group up to date with what they change.
 
-    The counts after a batch are those before it, less what ``count`` finds in the old
-    rows of the batch's keys, plus what it finds in their new rows.  They are stored
-    under the batch's number before the merge.  So if the job stops in between, the
-    batch comes again, finds its counts complete and only merges.
+    The counts after a merge are those before it, less what ``count`` finds in the old
+    rows of the changed months, plus what it finds in their new rows.  They are stored
+    under the number of the latest batch before the merge.  So if the job stops in
+    between, the same rows come again, find their counts complete and are only merged.
     """
     own = f"{path}/{batch_id:012d}"
     if not table_exists(merge.spark, own):
@@ -246,20 +280,18 @@ def daily_orders_stream(
             .agg(F.count("order_id").alias("orders"), F.count_if(F.col("order_status") == "DELIVERED").alias("delivered"))
         )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        cleaned = with_order_month(S.clean_orders(batch.drop(FILE_PATH, FILE_TIME)))
-        merge = Merge(spark, cleaned, orders_path, ["order_id"], ORDER_MONTH)
-        keep_counts(merge, day_counts, ["purchase_date"], daily_path, batch_id)
+    def merge(rows: DataFrame, number: int) -> None:
+        changes = Merge(spark, with_order_month(S.clean_orders(rows)), orders_path, ["order_id"], ORDER_MONTH)
+        keep_counts(changes, day_counts, ["purchase_date"], daily_path, number)
 
     stream = file_stream(spark, folder, RAW_SCHEMAS["raw_orders"], "parquet", max_files_per_trigger)
-    run_batches(stream, step, checkpoint)
+    run_merges(stream, merge, checkpoint)
 
 
-def late_delivery_groups(enriched_items: DataFrame) -> DataFrame:
-    """Per (seller_id, english_category): delivered items with an estimate and late ones."""
-    counted = enriched_items.where(F.col("delivered_at").isNotNull() & F.col("est_delivery_date").isNotNull())
-    return counted.groupBy("seller_id", "english_category").agg(
-        F.count(F.lit(1)).alias("total_orders"), F.count_if(is_late()).alias("late_orders")
+def late_delivery_groups(items: DataFrame) -> DataFrame:
+    """Per (seller_id, english_category): items that count for the rate, and late ones."""
+    return items.where(F.col("late").isNotNull()).groupBy("seller_id", "english_category").agg(
+        F.count("late").alias("total_orders"), F.count_if("late").alias("late_orders")
     )
 
 
@@ -277,10 +309,11 @@ def late_deliveries_stream(
     """Seller and category late-delivery counts, kept current as item files arrive.
 
     Items are cleaned and merged into a one-row-per-item table laid out by
-    their order's purchase month, so a repeated item counts once, and a batch reads
+    their order's purchase month, so a repeated item counts once, and a merge reads
     and writes only the months it touches.  What the rate needs -- the order's delivery
     and estimate, the seller and the category -- is looked up as the fact does (unknown
-    seller or product: the item drops out).  Read the counts with :func:`read_counts`.
+    order, seller or product: the item doesn't count) and stored with the item.  Read
+    the counts with :func:`read_counts`.
 
     The counts hold for the orders, sellers and products of the first run; where these
     change, start again with new paths.
@@ -288,27 +321,25 @@ def late_deliveries_stream(
     # The lookups are fixed while the stream runs: materialise them once in
     # the shared checkpoint folder instead of re-deriving them every batch.
     scratch_root(spark)
-    o = orders.select("order_id", "delivered_at", "est_delivery_date", "purchased_at").checkpoint(eager=True)
-    months = o.select("order_id", F.date_format("purchased_at", "yyyy-MM").alias(ORDER_MONTH))
-    s = dim_seller.select("seller_id").checkpoint(eager=True)
-    p = dim_product.select("product_id", "english_category").checkpoint(eager=True)
-
-    def enrich(items: DataFrame) -> DataFrame:
-        return items.drop(ORDER_MONTH).join(o.drop("purchased_at"), "order_id").join(s, "seller_id").join(p, "product_id")
+    month, late = F.date_format("purchased_at", "yyyy-MM").alias(ORDER_MONTH), is_late().alias("late")
+    o = orders.select("order_id", month, late).checkpoint(eager=True)
+    s = dim_seller.select("seller_id", F.lit(True).alias("sold")).checkpoint(eager=True)
+    p = dim_product.select("product_id", "english_category", F.lit(True).alias("listed")).checkpoint(eager=True)
 
-    def with_month(items: DataFrame) -> DataFrame:
+    def with_lookups(items: DataFrame) -> DataFrame:
         # An item is stored under its order's purchase month (NULL for an
         # unknown order); the order lookup is fixed, so an item never moves.
-        return items.join(months, "order_id", "left")
+        found = items.join(o, "order_id", "left").join(s, "seller_id", "left").join(p, "product_id", "left")
+        counts = F.when(F.col("sold") & F.col("listed"), F.col("late"))
+        return found.select(*items.columns, "english_category", counts.alias("late"), ORDER_MONTH)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        cleaned = with_month(S.clean_order_items(batch.drop(FILE_PATH, FILE_TIME)))
-        merge = Merge(spark, cleaned, items_path, ["order_id", "order_item_id"], ORDER_MONTH, moves=False)
-        groups = ["seller_id", "english_category"]
-        keep_counts(merge, lambda items: late_delivery_groups(enrich(items)), groups, groups_path, batch_id)
+    def merge(rows: DataFrame, number: int) -> None:
+        items = with_lookups(S.clean_order_items(rows))
+        changes = Merge(spark, items, items_path, ["order_id", "order_item_id"], ORDER_MONTH, moves=False)
+        keep_counts(changes, late_delivery_groups, ["seller_id", "english_category"], groups_path, number)
 
     stream = file_stream(spark, folder, RAW_SCHEMAS["raw_order_items"], "parquet", max_files_per_trigger)
-    run_batches(stream, step, checkpoint)
+    run_merges(stream, merge, checkpoint)
 
 
 def late_delivery_rates(groups: DataFrame, more_than: int = 5) -> DataFrame:

@@ -94,3 +94,30 @@ def test_a_stopped_batch_is_applied_once(spark, workdir, monkeypatch, stop):
         (dt.date(2018, 1, 6), 2, 2),
         (dt.date(2018, 2, 1), 1, 0),
     ]
+
+
+def versions(spark, path):
+    return len(lake.children(spark, f"{path}/{lake.VERSIONS}"))
+
+
+def test_item_batches_are_merged_several_at_once(spark, workdir):
+    """Six files, one a batch: the table is rewritten after 1, 2, 4 and 6, and each item counts once."""
+    times = "purchased_at timestamp_ntz, delivered_at timestamp_ntz, est_delivery_date timestamp_ntz"
+    day = [dt.datetime(2018, 1, number) for number in range(1, 10)]
+    orders = spark.createDataFrame(
+        [("on time", day[0], day[3], day[4]), ("late", day[0], day[5], day[4]), ("open", day[0], None, day[4])],
+        f"order_id string, {times}",
+    )
+    sellers = spark.createDataFrame([("s",)], "seller_id string")
+    products = spark.createDataFrame([("p", "toys"), ("q", None)], "product_id string, english_category string")
+    items = [("on time", 1, "p", "s"), ("late", 1, "p", "s"), ("late", 1, "p", "s"), ("late", 2, "q", "s"), ("open", 1, "p", "s"), ("late", 3, "p", "unknown")]
+    for number, item in enumerate(items):
+        row = spark.createDataFrame([(*item, None, 1.0, 1.0)], RAW_SCHEMAS["raw_order_items"])
+        row.coalesce(1).write.parquet(f"{workdir}/in/{number}")
+    SJ.late_deliveries_stream(
+        spark, f"{workdir}/in/*/*.parquet", orders, sellers, products,
+        f"{workdir}/items", f"{workdir}/groups", f"{workdir}/progress", max_files_per_trigger=1,
+    )
+    assert rows(SJ.read_counts(spark, f"{workdir}/groups")) == [("s", "toys", 2, 1), ("s", None, 1, 1)]
+    assert lake.read_table(spark, f"{workdir}/items").count() == 5
+    assert versions(spark, f"{workdir}/items") == 4
