@@ -121,3 +121,29 @@ def test_item_batches_are_merged_several_at_once(spark, workdir):
     assert rows(SJ.read_counts(spark, f"{workdir}/groups")) == [("s", "toys", 2, 1), ("s", None, 1, 1)]
     assert lake.read_table(spark, f"{workdir}/items").count() == 5
     assert versions(spark, f"{workdir}/items") == 4
+
+
+def test_counts_are_right_when_files_arrive_after_a_stop(spark, workdir, monkeypatch):
+    """The stopped merge is finished under its own number before new files are taken."""
+
+    def deliver(name, *orders):
+        spark.createDataFrame(raw_orders(*orders), RAW_SCHEMAS["raw_orders"]).coalesce(1).write.parquet(f"{workdir}/in/{name}")
+
+    def run():
+        SJ.daily_orders_stream(
+            spark, f"{workdir}/in/*/*.parquet", f"{workdir}/orders", f"{workdir}/daily", f"{workdir}/progress", max_files_per_trigger=1
+        )
+
+    def stopped(merge):
+        raise OSError("stopped")
+
+    for number in range(3):
+        deliver(number, (f"o{number}", "delivered", "2018-01-05"))
+    with monkeypatch.context() as patched:
+        patched.setattr(SJ.Merge, "write", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    deliver(3, ("o0", "delivered", "2018-01-05"), ("o3", "created", "2018-01-05"))
+    run()
+    assert rows(SJ.read_counts(spark, f"{workdir}/daily")) == [(dt.date(2018, 1, 5), 4, 3)]
+    assert versions(spark, f"{workdir}/orders") == 3  # after 1, 2 and 4 batches
