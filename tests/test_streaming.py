@@ -147,3 +147,14 @@ def test_counts_are_right_when_files_arrive_after_a_stop(spark, workdir, monkeyp
     run()
     assert rows(SJ.read_counts(spark, f"{workdir}/daily")) == [(dt.date(2018, 1, 5), 4, 3)]
     assert versions(spark, f"{workdir}/orders") == 3  # after 1, 2 and 4 batches
+
+
+def test_order_batches_are_merged_several_at_once(spark, workdir):
+    """Six files, one a batch: the table is rewritten after 1, 2, 4 and 6."""
+    for number in range(6):
+        orders = raw_orders(("a", "shipped" if number else "delivered", "2018-01-05"), (f"o{number}", "created", "2018-02-05"))
+        spark.createDataFrame(orders, RAW_SCHEMAS["raw_orders"]).coalesce(1).write.parquet(f"{workdir}/in/{number}")
+    SJ.merge_orders_stream(spark, f"{workdir}/in/*/*.parquet", f"{workdir}/orders", f"{workdir}/progress", max_files_per_trigger=1)
+    stored = SJ.read_orders_table(spark, f"{workdir}/orders").select("order_id", "order_status")
+    assert rows(stored) == [("a", "DELIVERED"), *((f"o{number}", "CREATED") for number in range(6))]
+    assert versions(spark, f"{workdir}/orders") == 4
