@@ -388,8 +388,8 @@ def gold_catalog_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
     J.gold_job(spark, lake)
     publish_catalog(spark, lake, database)
     J.ingest(spark, _sources(raw_dir, ["raw_product_updates"]), lake, fmt="parquet", labels=BRONZE_TABLE)
-    J.silver_job(spark, lake)
-    J.gold_job(spark, lake)
+    J.silver_job(spark, lake, ["products"])
+    J.gold_job(spark, lake, ["products"])
     point_tables(spark, lake, database)
     return catalog_counts(spark, database)
 
