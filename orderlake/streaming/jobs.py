@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from orderlake.plans.jobs import LOADED_AT, SOURCE_FILE
 from orderlake.sources.lake import (
     STREAMS,
     children,
+    current_version,
     overwrite_table,
     read_table,
     replace_partitions,
@@ -145,28 +145,32 @@ def run_merges(stream: DataFrame, merge: Callable[[DataFrame, int], None], check
     """
     spark = stream.sparkSession
     waiting, merged = f"{checkpoint}/waiting", f"{checkpoint}/merged"
+    arriving = stream.drop(FILE_PATH, FILE_TIME)
 
-    def numbers(folder: str) -> list[str]:
-        return [name for name in children(spark, folder) if name.isdigit()]
+    # The folders are listed once a run, so a batch costs the same however many came before it.
+    last = max((name for name in children(spark, merged) if name.isdigit()), default="")
+    before = int(last) + 1 if last else 0
+    new = [name for name in children(spark, waiting) if name.isdigit() and name > last and table_exists(spark, f"{waiting}/{name}")]
 
-    def merge_waiting(at_least: Callable[[int], int]) -> None:
-        last = max(numbers(merged), default="")
-        new = [name for name in numbers(waiting) if name > last and table_exists(spark, f"{waiting}/{name}")]
-        if new and len(new) >= at_least(int(last) + 1 if last else 0):
-            rows = [read_table(spark, f"{waiting}/{name}", schema=arriving.schema) for name in new]
-            merge(reduce(DataFrame.unionAll, rows), int(new[-1]))
+    def merge_waiting(at_least: int) -> None:
+        nonlocal before
+        if new and len(new) >= at_least:
+            folders = [current_version(spark, f"{waiting}/{name}") for name in new]
+            merge(spark.read.schema(arriving.schema).parquet(*folders), int(new[-1]))
             write_mark(spark, f"{merged}/{new[-1]}")
+            before = int(new[-1]) + 1
+            new.clear()
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        own = f"{waiting}/{batch_id:012d}"
-        if not table_exists(spark, own):
-            overwrite_table(batch.select(*arriving.columns), own)
-        merge_waiting(lambda before: before)
+        name = f"{batch_id:012d}"
+        if not table_exists(spark, f"{waiting}/{name}"):
+            overwrite_table(batch.select(*arriving.columns), f"{waiting}/{name}")
+            new.append(name)
+        merge_waiting(before)
 
-    arriving = stream.drop(FILE_PATH, FILE_TIME)
-    merge_waiting(lambda before: 1)
+    merge_waiting(1)
     run_batches(stream, step, checkpoint)
-    merge_waiting(lambda before: 1)
+    merge_waiting(1)
 
 
 ORDER_MONTH = "purchase_month"

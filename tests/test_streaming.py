@@ -158,3 +158,19 @@ def test_order_batches_are_merged_several_at_once(spark, workdir):
     stored = SJ.read_orders_table(spark, f"{workdir}/orders").select("order_id", "order_status")
     assert rows(stored) == [("a", "DELIVERED"), *((f"o{number}", "CREATED") for number in range(6))]
     assert versions(spark, f"{workdir}/orders") == 4
+
+
+def test_waiting_batches_are_read_in_one_scan(spark, workdir):
+    """However many batches wait, a merge plans one scan of them and loses no row."""
+    for number in range(7):
+        orders = spark.createDataFrame(raw_orders((f"o{number}", "created", "2018-02-05")), RAW_SCHEMAS["raw_orders"])
+        orders.coalesce(1).write.parquet(f"{workdir}/in/{number}")
+    merged = []
+
+    def merge(arrived, number):
+        plan = arrived._jdf.queryExecution().analyzed().toString()
+        merged.append((number, plan.count("Relation"), arrived.count()))
+
+    stream = SJ.file_stream(spark, f"{workdir}/in/*/*.parquet", RAW_SCHEMAS["raw_orders"], "parquet", 1)
+    SJ.run_merges(stream, merge, f"{workdir}/progress")
+    assert merged == [(0, 1, 1), (1, 1, 1), (3, 1, 2), (6, 1, 3)]
