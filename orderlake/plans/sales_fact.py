@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import silver as S
+from orderlake.operators.lookup import mostly_wanted
 from orderlake.plans.jobs import FACT_PARTITION, LOADED_AT, Lake, read_bronze
 from orderlake.plans.layers import StoredSilver, build_fact_sales
 from orderlake.sources.lake import overwrite_table, read_table, replace_partitions, scratch_root, table_exists
@@ -50,9 +51,14 @@ def refresh_sales_fact(spark: SparkSession, lake: Lake, loaded_since: dt.datetim
     recent = [rows.where(F.col(LOADED_AT) >= F.lit(loaded_since)).select("order_id") for rows in bronze.values()]
     named = reduce(DataFrame.unionAll, recent).distinct().checkpoint()
     stored = read_table(spark, path)
-    rebuilt = _fact({name: rows.join(named, "order_id", "left_semi") for name, rows in bronze.items()})
+
+    def of_named(rows: DataFrame) -> DataFrame:
+        # Spark would move a semi join before the lookup; the ids are distinct, so an inner one finds the same rows.
+        return mostly_wanted(rows, named, "order_id").join(named, "order_id").select(rows.columns)
+
+    rebuilt = _fact({name: of_named(rows) for name, rows in bronze.items()})
     rebuilt = rebuilt.select(*stored.columns).checkpoint()
-    old = stored.join(named, "order_id", "left_semi").select(*stored.columns)
+    old = of_named(stored).select(*stored.columns)
     new_rows = rebuilt.exceptAll(old).select(FACT_PARTITION, F.lit(1).alias("new"))
     lost_rows = old.exceptAll(rebuilt).select(FACT_PARTITION, F.lit(0).alias("new"))
     months = new_rows.unionAll(lost_rows).groupBy(FACT_PARTITION).agg(F.max("new").alias("new")).checkpoint()
