@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import near_duplicates
@@ -50,3 +51,11 @@ def test_no_link_is_lost(spark, monkeypatch, chunk):
     expected = plain_components(texts)
     rows = near_duplicate_groups(spark.createDataFrame(enumerate(texts), "id long, text string"), "id", "text").collect()
     assert len(set(expected)) > 40 and {r["id"]: r["component_id"] for r in rows} == dict(enumerate(expected))
+
+
+def test_rows_are_worked_on_in_small_batches():
+    """A task never holds what it makes of a whole large batch."""
+    numbers = pa.RecordBatch.from_pydict({"id": list(range(1234))})
+    parts = list(near_duplicates._slices(iter([numbers, numbers.slice(0, 0)])))
+    assert max(part.num_rows for part in parts) <= near_duplicates.ROWS_AT_ONCE
+    assert [row for part in parts for row in part.column(0).to_pylist()] == list(range(1234))
