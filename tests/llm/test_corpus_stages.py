@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as stages
+from orderlake.llm import repeats
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -60,3 +61,15 @@ def test_repeated_passages_of_over_fifty_words_are_cut(spark):
     found = {row["doc_id"]: row["text"].split() for row in stages.cut_repeats(spark, table, FOLDER).collect()}
     expected = [text.replace(f" {longer} ", "").split() for text in texts]
     assert found == dict(enumerate(expected))
+
+
+def test_texts_are_padded_and_cut_into_segments_by_one_python_process(spark, docs, monkeypatch):
+    plans, stored = {}, repeats.stored
+
+    def noted(rows, purpose):
+        plans[purpose] = rows._jdf.queryExecution().executedPlan().toString()
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(repeats, "stored", noted)
+    stages.cut_repeats(spark, docs, FOLDER).collect()
+    assert plans["segments"].count("MapInArrow") == 1
