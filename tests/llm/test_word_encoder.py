@@ -1,5 +1,7 @@
 """The word cache gives the ids that the vocabulary gives for whole texts."""
 
+import tracemalloc
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -27,3 +29,14 @@ def test_words_encode_as_in_whole_texts_whatever_the_cache_holds():
         for _ in range(3):
             assert encoder.encode(TEXTS) == expected
             assert [encoder.encode([text])[0] for text in TEXTS] == expected
+
+
+def test_many_texts_take_memory_for_the_words_of_one():
+    encoder = WordEncoder(vocabulary_path())
+    text = " ".join(f"word{'abcdefghij'[i % 10]}" for i in range(5000))
+    encoder.encode([text])
+    tracemalloc.start()
+    found = encoder.encode([text] * 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(map(len, found)) + 2_000_000
